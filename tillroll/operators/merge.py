@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.ordering import LOAD_ORDER, first_rows
@@ -40,10 +42,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
+def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> None:
     """Create an empty Parquet table with the declared schema if it is missing."""
     if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+        if partition_by is not None:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+
+
+def read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table read with its declared schema (partition columns typed)."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def merge_into(
@@ -52,16 +62,40 @@ def merge_into(
     path: str,
     keys: Sequence[str],
     schema: StructType,
+    partition_by: str | None = None,
 ) -> int:
     """Append to the table at ``path`` the given rows whose key is absent.
 
     ``rows`` must already hold one row per key.  Returns the number of rows
     appended.  The table is created with ``schema`` when missing, so a failed
     run is finished by running again.
+
+    With ``partition_by`` (a column the key determines, such as the sale day
+    of a ticket key), the table is partitioned by it and the anti-join reads
+    only the partitions the incoming rows touch: a daily batch costs the size
+    of its days, not of the whole table.
     """
-    ensure_table(spark, path, schema)
-    before = spark.read.parquet(path).count()
-    target = spark.read.schema(schema).parquet(path)
-    fresh = anti_join_new_keys(rows.select(*schema.fieldNames()), target, keys)
-    fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(path).count() - before
+    ensure_table(spark, path, schema, partition_by)
+    incoming = rows.select(*schema.fieldNames())
+    target = read_target(spark, path, schema)
+    if partition_by is not None:
+        # The incoming rows are used twice (touched partitions, then the
+        # anti-join), so they are computed once.
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+        touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
+        target = target.where(F.col(partition_by).isin(touched)) if touched else target.where(F.lit(False))
+    keys = list(keys) + ([partition_by] if partition_by and partition_by not in keys else [])
+    fresh = anti_join_new_keys(incoming, target, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    added = fresh.count()
+    if partition_by is not None:
+        incoming.unpersist()
+    if added:
+        writer = fresh
+        if partition_by is not None:
+            # Range partitioning keeps each task to few days and splits a large day.
+            writer = fresh.repartitionByRange(F.col(partition_by), *[F.col(k) for k in keys if k != partition_by])
+            writer.write.mode("append").partitionBy(partition_by).parquet(path)
+        else:
+            writer.write.mode("append").parquet(path)
+    fresh.unpersist()
+    return added

@@ -70,6 +70,10 @@ TABLE_KEYS = {
     "sales_fact": ("id", "ticket_id"),
 }
 
+# Tables stored partitioned, by a column their key determines.  The fact is
+# split by its date key, so a daily merge reads only the days it brings.
+TABLE_PARTITIONS = {"sales_fact": "date"}
+
 TABLE_NAMES = tuple(TABLE_DDL)
 CATALOG_TABLES = TABLE_NAMES[:8]
 SALES_TABLES = TABLE_NAMES[8:]
@@ -303,8 +307,16 @@ def fact_projection(tickets: DataFrame, *extra: str) -> DataFrame:
 
 
 def fact_sales(tickets: DataFrame) -> DataFrame:
-    """One row per (id, ticket_id): the first landed row for it."""
-    return _typed(first_rows(fact_projection(tickets), ["id", "ticket_id"]), "sales_fact")
+    """One row per (id, ticket_id): the first landed row for it.
+
+    The key id hashes ticket_id followed by sale_date, so (ticket_id,
+    sale_date) determines (id, ticket_id).  The first row is picked on those
+    landed columns and only the surviving rows are hashed, after the shuffle.
+    """
+    valid = tickets.where(valid_date("sale_date").isNotNull())
+    first = first_rows(valid, ["ticket_id", "sale_date"], columns=list(LOAD_ORDER) + [
+        "ticket_id", "uid", "currency", "sales", "quantity", "sale_date"])
+    return _typed(fact_projection(first), "sales_fact")
 
 
 def quarantined_sales(tickets: DataFrame) -> DataFrame:
@@ -313,18 +325,21 @@ def quarantined_sales(tickets: DataFrame) -> DataFrame:
 
 
 def fact_sales_daily_first(tickets: DataFrame) -> DataFrame:
-    """Older fact: per key(uid + sale date) the day's first ticket, not summed."""
+    """Older fact: per key(uid + sale date) the day's first ticket, not summed.
+
+    Rows are grouped by the joined text itself, which determines its key, and
+    only the surviving rows are hashed."""
+    rows = tickets.where(F.col("uid").isNotNull()).withColumn("_joined", F.concat("uid", "sale_date"))
+    first = first_rows(rows, ["_joined"], columns=[*LOAD_ORDER, "_joined", "uid", "sales", "sale_date"])
     day = valid_date("sale_date")
-    rows = tickets.where(F.col("uid").isNotNull()).select(
-        *LOAD_ORDER,
-        concat_key("uid", "sale_date").alias("id"),
+    out = first.select(
+        surrogate_key("_joined").alias("id"),
         money("sales").alias("sales"),
         surrogate_key(F.date_format(day, "yyyyMMdd")).alias("date"),
         clean(colour_id("uid")).alias("product"),
     )
-    first = first_rows(rows, ["id"])
     schema = table_schema("sales_fact_daily_first")
-    return first.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def dim_date_from_path(tickets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tillroll.operators import generate as gen
 from tillroll.operators import reports
 from tillroll.operators import warehouse as wh
 from tillroll.plans.catalog import crawl_catalog_snapshot
-from tillroll.plans.load import load_warehouse_tables, table_location
+from tillroll.plans.load import load_warehouse_tables, read_tables
 from tillroll.session import scratch_dir
 from tillroll.sources import catalog_files as cf
 from tillroll.sources import sales_files as sf
@@ -121,8 +121,7 @@ def crawl_to_reports(
     sales = _landed_sales_from_csv(spark, f"{output_dir}/sales")
     warehouse_dir = f"{output_dir}/warehouse"
     load_warehouse_tables(spark, catalog, sales, warehouse_dir)
-    tables = {n: spark.read.parquet(table_location(warehouse_dir, n)) for n in wh.TABLE_NAMES}
-    return five_reports(tables)
+    return five_reports(read_tables(spark, warehouse_dir))
 
 
 def five_reports(tables) -> DataFrame:
@@ -130,7 +129,6 @@ def five_reports(tables) -> DataFrame:
     def numbered(df: DataFrame, report: str, key, name, subtitle, total) -> DataFrame:
         return df.select(
             F.lit(report).alias("report"),
-            F.monotonically_increasing_id().alias("_order"),
             key.cast("string").alias("key"),
             name.cast("string").alias("name"),
             subtitle.cast("string").alias("subtitle"),
@@ -151,4 +149,4 @@ def five_reports(tables) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.drop("_order")
+    return out

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators import warehouse as wh
-from tillroll.operators.merge import ensure_table, merge_into, path_exists
+from tillroll.operators.merge import ensure_table, merge_into, path_exists, read_target
 from tillroll.session import scratch_dir
 from tillroll.sources.landed import catalog_rows, ticket_lines
 from tillroll.sources.sales_files import folder_date
@@ -39,20 +39,41 @@ def merge_tables(
     tables: Mapping[str, DataFrame],
     warehouse_dir: str,
     schemas: Mapping[str, StructType] | None = None,
+    keys: Mapping[str, Sequence[str]] | None = None,
+    partitions: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Merge each table's rows into its Parquet table, in the given order
     (parents first).  Returns the rows appended per table."""
+    keys = {**wh.TABLE_KEYS, **(keys or {})}
+    partitions = wh.TABLE_PARTITIONS if partitions is None else partitions
     added = {}
     for name, rows in tables.items():
         schema = (schemas or {}).get(name) or wh.table_schema(name)
-        keys = wh.TABLE_KEYS.get(name, ("id",))
-        added[name] = merge_into(spark, rows, table_location(warehouse_dir, name), keys, schema)
+        added[name] = merge_into(
+            spark, rows, table_location(warehouse_dir, name), keys[name], schema, partitions.get(name)
+        )
     return added
 
 
-def table_counts(spark: SparkSession, warehouse_dir: str, names: Sequence[str] = wh.TABLE_NAMES) -> DataFrame:
+def read_table(
+    spark: SparkSession, warehouse_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """A warehouse table with its declared column types."""
+    return read_target(spark, table_location(warehouse_dir, name), schema or wh.table_schema(name))
+
+
+def read_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, warehouse_dir, n) for n in wh.TABLE_NAMES}
+
+
+def table_counts(
+    spark: SparkSession,
+    warehouse_dir: str,
+    names: Sequence[str] = wh.TABLE_NAMES,
+    schemas: Mapping[str, StructType] | None = None,
+) -> DataFrame:
     """One row per table: its name and current row count."""
-    counts = [(n, spark.read.parquet(table_location(warehouse_dir, n)).count()) for n in names]
+    counts = [(n, read_table(spark, warehouse_dir, n, (schemas or {}).get(n)).count()) for n in names]
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -84,12 +105,9 @@ def load_older(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     warehouse_dir = warehouse_dir or scratch_dir(spark, "warehouse-older")
     tables = wh.build_older_tables(catalog_rows(spark, data_dir), ticket_lines(spark, data_dir))
     schemas = older_schemas()
-    added = {}
-    for name, rows in tables.items():
-        keys = ("id",) if name == "sales_fact" else wh.TABLE_KEYS[name]
-        schema = schemas.get(name) or wh.table_schema(name)
-        added[name] = merge_into(spark, rows, table_location(warehouse_dir, name), keys, schema)
-    return table_counts(spark, warehouse_dir)
+    # The older fact's date key can be null, so it is not partitioned.
+    merge_tables(spark, tables, warehouse_dir, schemas, keys={"sales_fact": ("id",)}, partitions={})
+    return table_counts(spark, warehouse_dir, schemas=schemas)
 
 
 # --------------------------------------------------------------------------- arrival batches
@@ -104,14 +122,15 @@ def default_batches(spark: SparkSession, catalog: DataFrame, tickets: DataFrame)
         .orderBy(F.col("d").asc_nulls_last())
         .collect()
     )
-    catalog_files = [r[0] for r in catalog.select("source_file").distinct().orderBy("source_file").collect()]
-    batches = [list(r["files"]) for r in days]
-    if not batches:
-        batches = [[]]
-    batches[0] = catalog_files + batches[0]
+    batches = [list(r["files"]) for r in days] or [[]]
+    batches[0] = _file_list(catalog) + batches[0]
     return batches
 
 
+def _file_list(rows: DataFrame) -> list[str]:
+    return [r[0] for r in rows.select("source_file").distinct().orderBy("source_file").collect()]
+
+
 def load_in_batches(
     spark: SparkSession,
     catalog: DataFrame,
@@ -122,20 +141,21 @@ def load_in_batches(
     """Merge each batch's rows into the existing tables.  A key's row comes from
     the earliest batch holding it, and within the batch from the first row in
     load order.  Returns (batch_no, table_name, rows_added, row_count)."""
+    for name in wh.TABLE_NAMES:
+        ensure_table(spark, table_location(warehouse_dir, name), wh.table_schema(name), wh.TABLE_PARTITIONS.get(name))
+    counts = {n: read_table(spark, warehouse_dir, n).count() for n in wh.TABLE_NAMES}
+    catalog_files, sales_files = set(_file_list(catalog)), set(_file_list(tickets))
     report = []
-    for ensure_name in wh.TABLE_NAMES:
-        ensure_table(spark, table_location(warehouse_dir, ensure_name), wh.table_schema(ensure_name))
-    counts = {n: spark.read.parquet(table_location(warehouse_dir, n)).count() for n in wh.TABLE_NAMES}
     for batch_no, files in enumerate(batches, start=1):
-        files = list(files)
-        cat = catalog.where(F.col("source_file").isin(files))
-        sales = tickets.where(F.col("source_file").isin(files))
-        has_cat = bool(cat.limit(1).count())
-        has_sales = bool(sales.limit(1).count())
+        files = sorted(set(files))
         tables = {}
-        if has_cat:
+        cat_files = [f for f in files if f in catalog_files]
+        sale_files = [f for f in files if f in sales_files]
+        if cat_files:
+            cat = catalog.where(F.col("source_file").isin(cat_files))
             tables.update({n: b(cat) for n, b in wh.CATALOG_BUILDERS.items()})
-        if has_sales:
+        if sale_files:
+            sales = tickets.where(F.col("source_file").isin(sale_files))
             tables.update({n: b(sales) for n, b in wh.SALES_BUILDERS.items()})
         added = merge_tables(spark, tables, warehouse_dir) if tables else {}
         for name in wh.TABLE_NAMES:
@@ -164,7 +184,9 @@ def create_tables(spark: SparkSession, warehouse_dir: str, database: str = "defa
     """Register the ten tables, with their declared types, over their folders."""
     for name, ddl in wh.TABLE_DDL.items():
         location = table_location(warehouse_dir, name)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION '{location}'")
+        part = wh.TABLE_PARTITIONS.get(name)
+        by = f" PARTITIONED BY ({part})" if part else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet{by} LOCATION '{location}'")
 
 
 def truncate_table(spark: SparkSession, name: str, database: str = "default") -> None:
@@ -187,7 +209,7 @@ def warehouse_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     database = "tillroll_" + warehouse_dir.rstrip("/").rsplit("-", 1)[-1]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in wh.TABLE_NAMES:
-        ensure_table(spark, table_location(warehouse_dir, name), wh.table_schema(name))
+        ensure_table(spark, table_location(warehouse_dir, name), wh.table_schema(name), wh.TABLE_PARTITIONS.get(name))
     create_tables(spark, warehouse_dir, database)
     load_warehouse(spark, data_dir, warehouse_dir)
     report = []
