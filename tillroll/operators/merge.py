@@ -52,8 +52,9 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
 
 
 def read_target(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet table read with its declared schema (partition columns typed)."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    """A Parquet table read with its declared schema and column order
+    (partition columns are typed and put back in place)."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
 
 
 def merge_into(
