@@ -18,7 +18,7 @@ def test_audit_keys_brute_force(spark, odd):
         counts = Counter(tuple("" if v is None else str(v) for v in row) for row in pdf[name][keys].itertuples(index=False))
         for k, n in counts.items():
             if n > 1:
-                expected.add(("duplicate_key", name, ",".join(keys), "|".join(k), n))
+                expected.add(("duplicate_key", name, "|".join(keys), "|".join(k), n))
     for child, col, parent, pcol in wh.FOREIGN_KEYS:
         parents = set(pdf[parent][pcol].dropna().astype(str))
         values = Counter(str(v) for v in pdf[child][col].dropna())

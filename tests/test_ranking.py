@@ -20,7 +20,7 @@ def test_rank_desc_equals_window_rank(spark):
         value = None if rng.random() < 0.05 else Decimal(rng.randint(0, 400)) / 4
         rows.append((f"p{i}", group, value))
     df = spark.createDataFrame(rows, "item string, grp string, total decimal(28,2)")
-    ours = rank_desc(df, "grp", "total", "r", bins=16).select("item", "r")
+    ours = rank_desc(df.repartition(5), "grp", "total", "r").select("item", "r")
     w = Window.partitionBy("grp").orderBy(F.col("total").desc_nulls_last())
     theirs = df.withColumn("r", F.rank().over(w)).select("item", "r")
     assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, theirs.collect()))

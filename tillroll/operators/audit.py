@@ -41,7 +41,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
             .select(
                 F.lit("duplicate_key").alias("rule"),
                 F.lit(name).alias("table_name"),
-                F.lit(",".join(keys)).alias("column_name"),
+                F.lit("|".join(keys)).alias("column_name"),
                 _as_text(keys).alias("value"),
                 "rows",
             )

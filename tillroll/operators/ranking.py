@@ -4,16 +4,18 @@
 one task.  When one group holds a large share of the rows, that task holds it
 all.  ``rank_desc`` gives the same ranks (1 plus the number of rows in the group
 with a greater value; ties share a rank and leave gaps; null values rank
-last) in steps whose largest unit is a slice of one group's distinct values:
+last) from Spark's distributed sort:
 
 1. count rows per distinct (group, value), combined map-side;
-2. cut each group's distinct values into value ranges at approximate
-   quantiles (equal values always fall in one range);
-3. per range, the number of rows in the group's higher ranges (a window over
-   at most ``bins`` rows per group);
-4. per distinct value, the number of rows with a greater value in its own
-   range (a window over one range);
-5. join the ranks back on (group, value).
+2. sort those counts globally by (group, value descending).  The sort is
+   range-partitioned, so a large group is split over several partitions;
+   each row's partition is recorded and the result checkpointed, so every
+   later step sees the same placement;
+3. per row, the rows of its group before it in its own partition (a window
+   over one slice of one partition);
+4. per (partition, group) slice, the rows of the group in earlier
+   partitions (a window over at most one row per partition);
+5. rank = 1 + both counts, joined back on (group, value).
 """
 
 from __future__ import annotations
@@ -21,50 +23,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_root
 
-def rank_desc(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str = "rank",
-    bins: int = 1024,
-    accuracy: int = 10000,
-) -> DataFrame:
+
+def rank_desc(df: DataFrame, group: str, value: str, out: str = "rank") -> DataFrame:
     """``df`` with ``out``: the descending rank of ``value`` within ``group``."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = counts.orderBy(F.col(group).asc_nulls_last(), F.col(value).desc_nulls_last())
+    placed = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
 
-    fractions = [i / bins for i in range(1, bins)]
-    bounds = (
-        counts.where(F.col(value).isNotNull())
-        .groupBy(group)
-        .agg(F.percentile_approx(value, fractions, accuracy).alias("_bounds"))
-        .withColumnRenamed(group, "_g")
-    )
-    binned = counts.join(bounds, counts[group].eqNullSafe(bounds["_g"]), "left").select(
-        group,
-        value,
-        "_n",
-        F.when(F.col(value).isNull(), F.lit(bins))
-        .otherwise(F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(value))), F.lit(0)))
-        .alias("_bin"),
-    )
-    # Higher bins hold higher values; the null bin comes after every value.
-    bin_order = F.when(F.col("_bin") == bins, F.lit(-1)).otherwise(F.col("_bin"))
-
-    per_bin = binned.groupBy(group, "_bin").agg(F.sum("_n").alias("_bin_n"))
-    before = Window.partitionBy(group).orderBy(bin_order.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bin.select(group, "_bin", F.coalesce(F.sum("_bin_n").over(before), F.lit(0)).alias("_offset"))
-
-    greater = (
-        Window.partitionBy(group, "_bin")
+    in_slice = (
+        Window.partitionBy("_part", group)
         .orderBy(F.col(value).desc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = binned.select(group, value, "_bin", F.coalesce(F.sum("_n").over(greater), F.lit(0)).alias("_above"))
-    ranks = within.join(
-        offsets.withColumnRenamed(group, "_g2").withColumnRenamed("_bin", "_b2"),
-        F.col(group).eqNullSafe(F.col("_g2")) & (F.col("_bin") == F.col("_b2")),
-    ).select(
+    within = placed.withColumn("_above", F.coalesce(F.sum("_n").over(in_slice), F.lit(0)))
+
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (
+        placed.groupBy("_part", group)
+        .agg(F.sum("_n").alias("_slice"))
+        .withColumn("_offset", F.coalesce(F.sum("_slice").over(earlier), F.lit(0)))
+        .select(F.col("_part").alias("_p2"), F.col(group).alias("_g2"), "_offset")
+    )
+    ranks = within.join(slices, (F.col("_part") == F.col("_p2")) & F.col(group).eqNullSafe(F.col("_g2"))).select(
         F.col(group).alias("_rg"),
         F.col(value).alias("_rv"),
         (F.col("_offset") + F.col("_above") + 1).cast("int").alias(out),

@@ -21,6 +21,24 @@ def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
+def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed catalog rows the typed reader rejects, with the reason."""
+    _, bad = cf.typed_catalog(catalog_rows(spark, data_dir))
+    return bad
+
+
+def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed sales rows whose sale_date is not a valid yyyy-MM-dd date."""
+    _, bad = sf.typed_sales(ticket_lines(spark, data_dir))
+    return bad
+
+
+def tap_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tap log lines that cannot be read (not an object, bad date or user id)."""
+    _, bad = parse_taps(tap_events(spark, data_dir))
+    return bad
+
+
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     good, _ = sf.typed_sales(ticket_lines(spark, data_dir))
     return good

@@ -80,7 +80,12 @@ def table_counts(
 def load_warehouse_tables(
     spark: SparkSession, catalog: DataFrame, tickets: DataFrame, warehouse_dir: str
 ) -> DataFrame:
+    """Merge all ten tables, parents first.  Sales rows with an invalid date
+    are set aside in ``quarantine_sales`` (insert-only as well, keyed by
+    file and row)."""
     merge_tables(spark, wh.build_tables(catalog, tickets), warehouse_dir)
+    bad = wh.quarantined_sales(tickets)
+    merge_into(spark, bad, table_location(warehouse_dir, "quarantine_sales"), ["source_file", "row_idx"], bad.schema)
     return table_counts(spark, warehouse_dir)
 
 

@@ -67,7 +67,8 @@ def typed_catalog(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     uid_ok = F.coalesce(uid_ok, F.lit(False))
     parsed = parse_channels("channel")
     checked = rows.withColumns({"_uid_ok": uid_ok, "_channels": parsed})
-    chan_ok = F.col("_channels").isNotNull()
+    # A missing channel stays null; text that is not a list literal is rejected.
+    chan_ok = F.col("channel").isNull() | F.col("_channels").isNotNull()
     good = checked.where(F.col("_uid_ok") & chan_ok).withColumns(
         {
             "channel": F.col("_channels"),
