@@ -98,9 +98,10 @@ def table_schema(name: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def _typed(df: DataFrame, name: str) -> DataFrame:
+def _typed(df: DataFrame, name: str, columns=None) -> DataFrame:
     schema = table_schema(name)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    fields = [f for f in schema.fields if columns is None or f.name in columns]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
 # --------------------------------------------------------------------------- staging
@@ -233,12 +234,15 @@ def product_projection(catalog: DataFrame) -> DataFrame:
     )
 
 
-def dim_product(catalog: DataFrame) -> DataFrame:
-    first = first_rows(product_projection(catalog), ["id"])
+def dim_product(catalog: DataFrame, columns=None) -> DataFrame:
+    """One row per parent product from its first row.  ``columns`` limits the
+    output (and what the first-row pick carries) to what a reader needs."""
+    keep = list(LOAD_ORDER) + [c for c in table_schema("product_dim").fieldNames() if columns is None or c in columns or c == "id"]
+    first = first_rows(product_projection(catalog), ["id"], columns=keep)
     cleaned = first.withColumns(
-        {c: clean(c) for c in ("title", "subtitle", "short_description", "url")}
+        {c: clean(c) for c in ("title", "subtitle", "short_description", "url") if c in keep}
     )
-    return _typed(cleaned, "product_dim")
+    return _typed(cleaned, "product_dim", columns)
 
 
 def color_projection(catalog: DataFrame) -> DataFrame:
@@ -267,10 +271,11 @@ def color_projection(catalog: DataFrame) -> DataFrame:
     )
 
 
-def dim_color(catalog: DataFrame) -> DataFrame:
+def dim_color(catalog: DataFrame, columns=None) -> DataFrame:
     """One row per colour id from its first row; a colourway listed under a
-    second parent keeps the first parent."""
-    return _typed(first_rows(color_projection(catalog), ["id"]), "color_dim")
+    second parent keeps the first parent.  ``columns`` limits the output."""
+    keep = list(LOAD_ORDER) + [c for c in table_schema("color_dim").fieldNames() if columns is None or c in columns or c == "id"]
+    return _typed(first_rows(color_projection(catalog), ["id"], columns=keep), "color_dim", columns)
 
 
 def dim_date(tickets: DataFrame) -> DataFrame:
@@ -289,34 +294,62 @@ def dim_date(tickets: DataFrame) -> DataFrame:
     return _typed(rows, "date_dim")
 
 
+def _fact_columns() -> dict:
+    """Each fact column as an expression over landed sales columns."""
+    day = valid_date("sale_date")
+    return {
+        "id": concat_key(F.col("ticket_id").cast("string"), "sale_date"),
+        "ticket_id": F.col("ticket_id"),
+        "sales": money("sales"),
+        "quantity": F.col("quantity"),
+        "currency": surrogate_key("currency"),
+        "date": surrogate_key(F.date_format(day, "yyyyMMdd")),
+        "product": clean(colour_id("uid")),
+    }
+
+
+# The landed columns each fact column is computed from.
+_FACT_SOURCES = {
+    "id": ("ticket_id", "sale_date"),
+    "ticket_id": ("ticket_id",),
+    "sales": ("sales",),
+    "quantity": ("quantity",),
+    "currency": ("currency",),
+    "date": ("sale_date",),
+    "product": ("uid",),
+}
+
+
 def fact_projection(tickets: DataFrame, *extra: str) -> DataFrame:
     """Sales rows with a valid date, projected onto the fact's columns (plus
     the load-order columns and any ``extra`` columns)."""
-    day = valid_date("sale_date")
-    return tickets.where(day.isNotNull()).select(
-        *LOAD_ORDER,
-        *extra,
-        concat_key(F.col("ticket_id").cast("string"), "sale_date").alias("id"),
-        "ticket_id",
-        money("sales").alias("sales"),
-        "quantity",
-        surrogate_key("currency").alias("currency"),
-        surrogate_key(F.date_format(day, "yyyyMMdd")).alias("date"),
-        clean(colour_id("uid")).alias("product"),
+    exprs = _fact_columns()
+    return tickets.where(valid_date("sale_date").isNotNull()).select(
+        *LOAD_ORDER, *extra, *[e.alias(n) for n, e in exprs.items()]
     )
 
 
-def fact_sales(tickets: DataFrame) -> DataFrame:
+def fact_sales(tickets: DataFrame, columns=None) -> DataFrame:
     """One row per (id, ticket_id): the first landed row for it.
 
     The key id hashes ticket_id followed by sale_date, so (ticket_id,
     sale_date) determines (id, ticket_id).  The first row is picked on those
     landed columns and only the surviving rows are hashed, after the shuffle.
+
+    ``columns`` limits the output to some fact columns.  The pick carries
+    only the landed columns they need: Spark cannot prune fields out of the
+    aggregated row, so a report that needs product and sales should not
+    shuffle currency and quantity.
     """
+    schema = table_schema("sales_fact")
+    columns = list(columns) if columns is not None else schema.fieldNames()
+    raw = {"ticket_id", "sale_date"} | {c for col in columns for c in _FACT_SOURCES[col]}
+    carried = list(LOAD_ORDER) + [c for c in ("ticket_id", "uid", "currency", "sales", "quantity", "sale_date") if c in raw]
     valid = tickets.where(valid_date("sale_date").isNotNull())
-    first = first_rows(valid, ["ticket_id", "sale_date"], columns=list(LOAD_ORDER) + [
-        "ticket_id", "uid", "currency", "sales", "quantity", "sale_date"])
-    return _typed(fact_projection(first), "sales_fact")
+    first = first_rows(valid, ["ticket_id", "sale_date"], columns=carried)
+    exprs = _fact_columns()
+    types = {f.name: f.dataType for f in schema.fields}
+    return first.select(*[exprs[c].cast(types[c]).alias(c) for c in columns])
 
 
 def quarantined_sales(tickets: DataFrame) -> DataFrame:
@@ -386,10 +419,17 @@ CATALOG_BUILDERS = {
 SALES_BUILDERS = {"date_dim": dim_date, "sales_fact": fact_sales}
 
 
-def build_tables(catalog: DataFrame, tickets: DataFrame) -> dict[str, DataFrame]:
-    """All ten tables as lazy DataFrames over the given landed rows."""
+def build_tables(catalog: DataFrame, tickets: DataFrame, columns=None) -> dict[str, DataFrame]:
+    """All ten tables as lazy DataFrames over the given landed rows.
+
+    ``columns`` maps a table name to the columns a reader needs; the
+    first-row tables (product, colour, fact) then carry only those."""
+    columns = columns or {}
     tables = {name: build(catalog) for name, build in CATALOG_BUILDERS.items()}
-    tables.update({name: build(tickets) for name, build in SALES_BUILDERS.items()})
+    tables["product_dim"] = dim_product(catalog, columns.get("product_dim"))
+    tables["color_dim"] = dim_color(catalog, columns.get("color_dim"))
+    tables["date_dim"] = dim_date(tickets)
+    tables["sales_fact"] = fact_sales(tickets, columns.get("sales_fact"))
     return tables
 
 

@@ -18,4 +18,5 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.row_counts(landed_tables(spark, data_dir))
+    narrow = {"sales_fact": ("ticket_id",), "color_dim": ("id",), "product_dim": ("id",)}
+    return audit.row_counts(landed_tables(spark, data_dir, narrow))

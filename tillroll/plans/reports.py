@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import reports
-from tillroll.plans.warehouse import landed_tables
+from tillroll.plans import warehouse
+
+# Columns the reports read from the first-row tables: the totals need the
+# fact's product and sales; the per-sale joins also show the fact key.
+TOTALS = {
+    "sales_fact": ("product", "sales"),
+    "color_dim": ("id", "product"),
+    "product_dim": ("id", "title", "subtitle", "category"),
+}
+PER_SALE = {**TOTALS, "sales_fact": ("id", "ticket_id", "product", "sales")}
+
+
+def landed_tables(spark: SparkSession, data_dir: str, columns=TOTALS):
+    return warehouse.landed_tables(spark, data_dir, columns)
 
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -45,11 +58,11 @@ def sales_by_title_subtitle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_sales_colour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.join_sales_colour(landed_tables(spark, data_dir))
+    return reports.join_sales_colour(landed_tables(spark, data_dir, PER_SALE))
 
 
 def join_sales_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.join_sales_product(landed_tables(spark, data_dir))
+    return reports.join_sales_product(landed_tables(spark, data_dir, PER_SALE))
 
 
 def join_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:

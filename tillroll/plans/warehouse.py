@@ -8,10 +8,11 @@ from tillroll.operators import warehouse as wh
 from tillroll.sources.landed import catalog_rows, ticket_lines
 
 
-def landed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def landed_tables(spark: SparkSession, data_dir: str, columns=None) -> dict[str, DataFrame]:
     """The ten tables as one full load over every landed row would leave them,
-    as lazy DataFrames (nothing is written)."""
-    return wh.build_tables(catalog_rows(spark, data_dir), ticket_lines(spark, data_dir))
+    as lazy DataFrames (nothing is written).  ``columns`` maps tables to the
+    columns the caller reads."""
+    return wh.build_tables(catalog_rows(spark, data_dir), ticket_lines(spark, data_dir), columns)
 
 
 def currency_dim(spark: SparkSession, data_dir: str) -> DataFrame:
