@@ -26,19 +26,17 @@ from pyspark.sql import functions as F
 from tillroll.session import checkpoint_root
 
 
-def rank_desc(df: DataFrame, group: str, value: str, out: str = "rank") -> DataFrame:
-    """``df`` with ``out``: the descending rank of ``value`` within ``group``."""
+def rank_desc(df: DataFrame, group: str, value: str, out: str = "rank", descending: bool = True) -> DataFrame:
+    """``df`` with ``out``: the rank of ``value`` within ``group``, greatest
+    first (least first when not ``descending``); null values rank last."""
     spark = df.sparkSession
     checkpoint_root(spark)
+    direction = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = counts.orderBy(F.col(group).asc_nulls_last(), F.col(value).desc_nulls_last())
+    ordered = counts.orderBy(F.col(group).asc_nulls_last(), direction)
     placed = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
 
-    in_slice = (
-        Window.partitionBy("_part", group)
-        .orderBy(F.col(value).desc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_slice = Window.partitionBy("_part", group).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
     within = placed.withColumn("_above", F.coalesce(F.sum("_n").over(in_slice), F.lit(0)))
 
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

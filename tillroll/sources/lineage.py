@@ -4,9 +4,10 @@ its rank in load order (path in binary order)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import rank_desc
 from tillroll.sources.catalog_files import snapshot_date
 from tillroll.sources.sales_files import folder_date
 
@@ -16,16 +17,15 @@ def file_inventory(rows: DataFrame, dataset: str, date_of_file) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.min("row_idx").alias("min_row_idx"),
         F.max("row_idx").alias("max_row_idx"),
-    )
-    # One row per file: the window covers the file list, not the rows.
-    rank = F.rank().over(Window.partitionBy(F.lit(dataset)).orderBy("source_file")).cast("int")
-    return per_file.select(
-        F.lit(dataset).alias("dataset"),
+    ).withColumn("dataset", F.lit(dataset))
+    ranked = rank_desc(per_file, "dataset", "source_file", "load_rank", descending=False)
+    return ranked.select(
+        "dataset",
         "source_file",
         "rows",
         "min_row_idx",
         "max_row_idx",
-        rank.alias("load_rank"),
+        F.col("load_rank").cast("int").alias("load_rank"),
         date_of_file(F.col("source_file")).alias("file_date"),
     )
 
