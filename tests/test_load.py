@@ -90,3 +90,13 @@ def test_merge_insert_new_appends_absent_colours(spark, sf001):
     assert len({r.color_id for r in got}) == len(got)
     assert not {r.color_id for r in got} & seeded
     assert all(r.source_file != first_file for r in got)
+
+
+def test_reports_over_loaded_tables_equal_landed(spark, tiny):
+    from tillroll.plans import reports
+
+    target = fresh_dir()
+    load.load_warehouse(spark, tiny, target)
+    for job in (reports.top_products, reports.top_products_per_category, reports.sales_by_category,
+                reports.rank_in_category, reports.join_sales_colour, reports.sales_reconciliation):
+        assert rows(job(spark, tiny, warehouse_dir=target)) == rows(job(spark, tiny)), job.__name__

@@ -17,57 +17,64 @@ TOTALS = {
 PER_SALE = {**TOTALS, "sales_fact": ("id", "ticket_id", "product", "sales")}
 
 
-def landed_tables(spark: SparkSession, data_dir: str, columns=TOTALS):
+def landed_tables(spark: SparkSession, data_dir: str, columns=TOTALS, warehouse_dir: str | None = None):
+    """The warehouse the reports read: the loaded Parquet tables when
+    ``warehouse_dir`` is given, else the tables a full load of the landed rows
+    in ``data_dir`` would write (built lazily, nothing written)."""
+    if warehouse_dir is not None:
+        from tillroll.plans.load import read_tables
+
+        return read_tables(spark, warehouse_dir)
     return warehouse.landed_tables(spark, data_dir, columns)
 
 
-def top_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return reports.top_products(landed_tables(spark, data_dir), n)
+def top_products(spark: SparkSession, data_dir: str, n: int = 5, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.top_products(landed_tables(spark, data_dir, TOTALS, warehouse_dir), n)
 
 
-def top_categories(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return reports.top_categories(landed_tables(spark, data_dir), n)
+def top_categories(spark: SparkSession, data_dir: str, n: int = 5, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.top_categories(landed_tables(spark, data_dir, TOTALS, warehouse_dir), n)
 
 
-def bottom_categories(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return reports.bottom_categories(landed_tables(spark, data_dir), n)
+def bottom_categories(spark: SparkSession, data_dir: str, n: int = 5, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.bottom_categories(landed_tables(spark, data_dir, TOTALS, warehouse_dir), n)
 
 
-def top_titles(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    return reports.top_titles(landed_tables(spark, data_dir), n)
+def top_titles(spark: SparkSession, data_dir: str, n: int = 5, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.top_titles(landed_tables(spark, data_dir, TOTALS, warehouse_dir), n)
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return reports.top_products_per_category(landed_tables(spark, data_dir), k)
+def top_products_per_category(spark: SparkSession, data_dir: str, k: int = 3, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.top_products_per_category(landed_tables(spark, data_dir, TOTALS, warehouse_dir), k)
 
 
-def rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rank_in_category(landed_tables(spark, data_dir))
+def rank_in_category(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.rank_in_category(landed_tables(spark, data_dir, TOTALS, warehouse_dir))
 
 
-def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_by_product(landed_tables(spark, data_dir))
+def sales_by_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.sales_by_product(landed_tables(spark, data_dir, TOTALS, warehouse_dir))
 
 
-def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_by_category(landed_tables(spark, data_dir))
+def sales_by_category(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.sales_by_category(landed_tables(spark, data_dir, TOTALS, warehouse_dir))
 
 
-def sales_by_title_subtitle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_by_title_subtitle(landed_tables(spark, data_dir))
+def sales_by_title_subtitle(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.sales_by_title_subtitle(landed_tables(spark, data_dir, TOTALS, warehouse_dir))
 
 
-def join_sales_colour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.join_sales_colour(landed_tables(spark, data_dir, PER_SALE))
+def join_sales_colour(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.join_sales_colour(landed_tables(spark, data_dir, PER_SALE, warehouse_dir))
 
 
-def join_sales_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.join_sales_product(landed_tables(spark, data_dir, PER_SALE))
+def join_sales_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.join_sales_product(landed_tables(spark, data_dir, PER_SALE, warehouse_dir))
 
 
-def join_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.join_report_labels(landed_tables(spark, data_dir))
+def join_report_labels(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.join_report_labels(landed_tables(spark, data_dir, TOTALS, warehouse_dir))
 
 
-def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_reconciliation(landed_tables(spark, data_dir))
+def sales_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return reports.sales_reconciliation(landed_tables(spark, data_dir, TOTALS, warehouse_dir))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,13 +49,21 @@ class FirstRowTable:
     def read(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path).select(
+            *self.schema.fieldNames()
+        )
 
     def merge(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
         incoming = first_rows(batch.select(*self.schema.fieldNames()), self.keys, self.order)
-        touched = incoming.select(self.partition).distinct()
-        stored = self.read(spark).join(touched, self.partition, "left_semi")
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+        # Partition values of one batch (days or buckets) are few: a static
+        # filter lets the scan skip every other partition.
+        touched = [r[0] for r in incoming.select(self.partition).distinct().collect()]
+        if not touched:
+            incoming.unpersist()
+            return
+        stored = self.read(spark).where(F.col(self.partition).isin(touched))
         merged = first_rows(stored.unionByName(incoming), self.keys, self.order)
         # Cut the lineage: the overwrite must not read the files it replaces.
         checkpoint_root(spark)
@@ -65,6 +74,7 @@ class FirstRowTable:
             .partitionBy(self.partition)
             .parquet(self.path)
         )
+        incoming.unpersist()
 
 
 def run_file_stream(
