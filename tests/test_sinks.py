@@ -73,3 +73,30 @@ def test_processed_zone_counts(spark, sf001):
     for r in tix.groupBy("source_file").count().collect():
         assert got[("sales_staged", r.source_file)] == r["count"]
     assert {d for d, _ in got} == {"products_staged", "sales_staged", "channel", "product_channel"}
+
+
+def test_reads_landed_day_folders(spark):
+    import datetime as dt
+    import os
+
+    root = out_dir()
+    # Made-up daily sales files in the landed sales/<shop>/YYYY/MM/DD layout.
+    days = {"2023/01/02": [(0, 202301020000001, "u1", "USD", 10.5, 1, "2023-01-02")],
+            "2023/01/03": [(0, 202301030000002, "u2", "USD", 3.0, 2, "2023-01-03"),
+                           (1, 202301030000003, None, "", None, 1, "2023-01-03")]}
+    for day, lines in days.items():
+        folder = f"{root}/sales/shop_1/{day}"
+        os.makedirs(folder)
+        with open(f"{folder}/day_sales_{day.replace('/', '_')}.csv", "w") as fh:
+            fh.write(",ticket_id,uid,currency,sales,quantity,date\n")
+            for idx, t, u, c, s, q, d in lines:
+                fh.write(f"{idx},{t},{u or ''},{'\"\"' if c == '' else c},{'' if s is None else s},{q},{d}\n")
+    back = sf.read_sales_files(spark, f"{root}/sales")
+    got = sorted((r.source_file.rsplit("/", 1)[-1], r.row_idx, r.uid, r.currency, r.sales) for r in back.collect())
+    assert got == [
+        ("day_sales_2023_01_02.csv", 0, "u1", "USD", 10.5),
+        ("day_sales_2023_01_03.csv", 0, "u2", "USD", 3.0),
+        ("day_sales_2023_01_03.csv", 1, None, "", None),
+    ]
+    dates = {r.d for r in back.select(sf.folder_date("source_file").alias("d")).collect()}
+    assert dates == {dt.date(2023, 1, 2), dt.date(2023, 1, 3)}

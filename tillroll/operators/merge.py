@@ -76,8 +76,12 @@ def merge_into(
     only the partitions the incoming rows touch: a daily batch costs the size
     of its days, not of the whole table.
     """
+    existed = path_exists(spark, path)
     ensure_table(spark, path, schema, partition_by)
     incoming = rows.select(*schema.fieldNames())
+    if not existed:
+        # A table created just now is empty: every incoming row is new.
+        return _append(incoming.persist(StorageLevel.MEMORY_AND_DISK), path, keys, partition_by)
     target = read_target(spark, path, schema)
     if partition_by is not None:
         # The incoming rows are used twice (touched partitions, then the
@@ -87,16 +91,21 @@ def merge_into(
         target = target.where(F.col(partition_by).isin(touched)) if touched else target.where(F.lit(False))
     keys = list(keys) + ([partition_by] if partition_by and partition_by not in keys else [])
     fresh = anti_join_new_keys(incoming, target, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    added = fresh.count()
+    added = _append(fresh, path, keys, partition_by)
     if partition_by is not None:
         incoming.unpersist()
+    return added
+
+
+def _append(fresh: DataFrame, path: str, keys: Sequence[str], partition_by: str | None) -> int:
+    """Count and append persisted new rows; the cache is released after the write."""
+    added = fresh.count()
     if added:
-        writer = fresh
         if partition_by is not None:
             # Range partitioning keeps each task to few days and splits a large day.
-            writer = fresh.repartitionByRange(F.col(partition_by), *[F.col(k) for k in keys if k != partition_by])
-            writer.write.mode("append").partitionBy(partition_by).parquet(path)
+            order = [F.col(partition_by), *[F.col(k) for k in keys if k != partition_by]]
+            fresh.repartitionByRange(*order).write.mode("append").partitionBy(partition_by).parquet(path)
         else:
-            writer.write.mode("append").parquet(path)
+            fresh.write.mode("append").parquet(path)
     fresh.unpersist()
     return added
