@@ -5,8 +5,6 @@ from __future__ import annotations
 import hashlib
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tillroll.functions import clean, concat_key, money, parse_channels, parse_rating, surrogate_key, valid_date
 from tillroll.functions.parsing import colour_id, date_text_parts, round_int
 
@@ -107,4 +105,3 @@ def test_colour_id_is_last_36_characters(spark):
     df = spark.createDataFrame([("p" * 36 + "c" * 36,), ("short",), (None,)], "u string")
     got = [r.c for r in df.select(colour_id("u").alias("c")).collect()]
     assert got == ["c" * 36, "short", None]
-    assert F is not None

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import generate as gen
 from tillroll.operators import reports
-from tillroll.operators import warehouse as wh
 from tillroll.plans.catalog import crawl_catalog_snapshot
 from tillroll.plans.load import load_warehouse_tables, read_tables
 from tillroll.session import scratch_dir
