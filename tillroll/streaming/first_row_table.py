@@ -4,14 +4,17 @@ Files may arrive in any order, so a later file can hold an earlier row (in
 load order) for a key already stored.  Each micro-batch therefore:
 
 1. reduces the batch to its first row per key (map-side combined);
-2. reads only the table partitions the batch touches;
-3. keeps, per key, the least of the stored and incoming rows;
-4. checkpoints the result and overwrites exactly those partitions.
-
-The stored rows carry their load-order columns, so the merge is a pure
-function of (table, batch): replaying a batch after a restart leaves the
-table unchanged and never writes a row twice.  The stream's checkpoint records
-which files were processed, so a restart repeats no file.
+2. writes those candidate rows to an append-only log, partitioned by the
+   table's partition column and the batch id, overwriting only that batch's
+   own slice (a replayed batch rewrites the same slice);
+3. recomputes, for the partitions the batch touches, the first row per key
+   over every logged candidate of those partitions;
+4. checkpoints the result and overwrites exactly those table partitions.
+
+The log is the source of truth: if a run dies while the table partitions are
+being replaced, replaying the batch rebuilds them from the log, so no earlier
+row is lost and none is written twice.  The stream's checkpoint records which
+files were processed, so a restart repeats no file.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.merge import path_exists
 from tillroll.operators.ordering import first_rows
@@ -30,7 +33,7 @@ from tillroll.session import checkpoint_root
 
 class FirstRowTable:
     """The first row per ``keys`` by ``order``, stored as Parquet partitioned
-    by ``partition``."""
+    by ``partition``, with its candidate log at ``log_path``."""
 
     def __init__(
         self,
@@ -39,41 +42,49 @@ class FirstRowTable:
         keys: Sequence[str],
         order: Sequence[str],
         partition: str,
+        log_path: str | None = None,
     ) -> None:
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.order = list(order)
         self.partition = partition
+        self.log_path = log_path or f"{path.rstrip('/')}_log"
+
+    def _read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path).select(
-            *self.schema.fieldNames()
-        )
+        return self._read(spark, self.path, self.schema)
 
-    def merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        checkpoint_root(spark)
         incoming = first_rows(batch.select(*self.schema.fieldNames()), self.keys, self.order)
-        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+        incoming = incoming.withColumn("batch_id", F.lit(batch_id).cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
         # Partition values of one batch (days or buckets) are few: a static
-        # filter lets the scan skip every other partition.
+        # filter lets the scans skip every other partition.
         touched = [r[0] for r in incoming.select(self.partition).distinct().collect()]
-        if not touched:
-            incoming.unpersist()
-            return
-        stored = self.read(spark).where(F.col(self.partition).isin(touched))
-        merged = first_rows(stored.unionByName(incoming), self.keys, self.order)
-        # Cut the lineage: the overwrite must not read the files it replaces.
-        checkpoint_root(spark)
-        merged = merged.checkpoint()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
-            .parquet(self.path)
-        )
+        if touched:
+            (
+                incoming.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(self.partition, "batch_id")
+                .parquet(self.log_path)
+            )
+            log_schema = StructType(self.schema.fields + [StructField("batch_id", LongType())])
+            logged = self._read(spark, self.log_path, log_schema).where(F.col(self.partition).isin(touched))
+            merged = first_rows(logged.drop("batch_id"), self.keys, self.order)
+            # Cut the lineage: the overwrite must not read the files it replaces.
+            merged = merged.checkpoint()
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(self.partition)
+                .parquet(self.path)
+            )
         incoming.unpersist()
 
 
@@ -98,7 +109,7 @@ def run_file_stream(
     stream = prepare(reader.load(landing_dir))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        table.merge(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
