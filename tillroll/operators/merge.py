@@ -97,15 +97,28 @@ def merge_into(
     return added
 
 
+# Appends up to this many rows are written as one file per partition (or one
+# file); larger appends are spread by range so no task writes a whole day.
+SMALL_APPEND_ROWS = 1_000_000
+
+
 def _append(fresh: DataFrame, path: str, keys: Sequence[str], partition_by: str | None) -> int:
-    """Count and append persisted new rows; the cache is released after the write."""
+    """Count and append persisted new rows; the cache is released after the write.
+
+    The count is known before the write, so the file layout follows the size:
+    a small append makes few files and needs no range sampling, a large one
+    is range-partitioned by (partition, key)."""
     added = fresh.count()
     if added:
+        small = added <= SMALL_APPEND_ROWS
         if partition_by is not None:
-            # Range partitioning keeps each task to few days and splits a large day.
-            order = [F.col(partition_by), *[F.col(k) for k in keys if k != partition_by]]
-            fresh.repartitionByRange(*order).write.mode("append").partitionBy(partition_by).parquet(path)
+            if small:
+                out = fresh.repartition(F.col(partition_by))
+            else:
+                order = [F.col(partition_by), *[F.col(k) for k in keys if k != partition_by]]
+                out = fresh.repartitionByRange(*order)
+            out.write.mode("append").partitionBy(partition_by).parquet(path)
         else:
-            fresh.write.mode("append").parquet(path)
+            (fresh.coalesce(1) if small else fresh).write.mode("append").parquet(path)
     fresh.unpersist()
     return added
