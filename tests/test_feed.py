@@ -122,3 +122,16 @@ def test_catalog_counts_law(spark, folder):
     snapshot = catalog.crawl_catalog_snapshot(spark, folder)
     assert snapshot.count() == counts.distinct_uids
     assert snapshot.select("uid").distinct().count() == counts.distinct_uids
+
+
+def test_single_category(spark, folder):
+    feed, terms = landed_pages(folder)
+    good, _ = parsed(feed)
+    every = {c for c, _, _, _ in good}
+    listed = sorted(c for c in every if c in terms)[0]
+    got = catalog.select_feed_pages(spark, folder, single_category=listed).collect()
+    assert got and all(r.category == listed and r.position == terms[listed] for r in got)
+    unlisted = sorted(c for c in every if c not in terms)
+    if unlisted:
+        rows = catalog.select_feed_pages(spark, folder, single_category=unlisted[0]).collect()
+        assert rows and all(r.position is None for r in rows)

@@ -128,9 +128,11 @@ def select_feed_pages(
     """
     pages = _with_validity(_dedup_pages(feed)).select(*FEED_KEY, "_valid", "_no_list")
     config = terms.select(F.col("term").alias("category"), "position")
-    if single_category is not None:
-        config = config.where(F.col("category") == F.lit(single_category))
-    pages = pages.join(config, "category")
+    if single_category is None:
+        pages = pages.join(config, "category")
+    else:
+        # One category, configured or not; its position is null when it is not listed.
+        pages = pages.where(F.col("category") == F.lit(single_category)).join(config, "category", "left")
     ends = (
         pages.where(F.col("_valid") & F.col("_no_list"))
         .groupBy("category")
