@@ -136,12 +136,28 @@ def _file_list(rows: DataFrame) -> list[str]:
     return [r[0] for r in rows.select("source_file").distinct().orderBy("source_file").collect()]
 
 
+def stage_batches(
+    spark: SparkSession,
+    rows: DataFrame,
+    batches: Sequence[Sequence[str]],
+    path: str,
+) -> DataFrame:
+    """Tag every row with the batches its file belongs to and write them once,
+    partitioned by batch number.  Each batch then reads only its own
+    partition instead of scanning and filtering the whole table."""
+    pairs = sorted({(f, n) for n, files in enumerate(batches, start=1) for f in files})
+    batch_map = spark.createDataFrame(pairs or [("", 0)], "source_file string, batch_no int")
+    rows.join(batch_map, "source_file").write.mode("errorifexists").partitionBy("batch_no").parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_in_batches(
     spark: SparkSession,
     catalog: DataFrame,
     tickets: DataFrame,
     warehouse_dir: str,
     batches: Sequence[Sequence[str]],
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """Merge each batch's rows into the existing tables.  A key's row comes from
     the earliest batch holding it, and within the batch from the first row in
@@ -150,17 +166,19 @@ def load_in_batches(
         ensure_table(spark, table_location(warehouse_dir, name), wh.table_schema(name), wh.TABLE_PARTITIONS.get(name))
     counts = {n: read_table(spark, warehouse_dir, n).count() for n in wh.TABLE_NAMES}
     catalog_files, sales_files = set(_file_list(catalog)), set(_file_list(tickets))
+    staging_dir = staging_dir or scratch_dir(spark, "batches")
+    cat_batches = [[f for f in files if f in catalog_files] for files in batches]
+    sale_batches = [[f for f in files if f in sales_files] for files in batches]
+    staged_cat = stage_batches(spark, catalog, cat_batches, f"{staging_dir}/catalog")
+    staged_sales = stage_batches(spark, tickets, sale_batches, f"{staging_dir}/sales")
     report = []
-    for batch_no, files in enumerate(batches, start=1):
-        files = sorted(set(files))
+    for batch_no in range(1, len(batches) + 1):
         tables = {}
-        cat_files = [f for f in files if f in catalog_files]
-        sale_files = [f for f in files if f in sales_files]
-        if cat_files:
-            cat = catalog.where(F.col("source_file").isin(cat_files))
+        if cat_batches[batch_no - 1]:
+            cat = staged_cat.where(F.col("batch_no") == batch_no).drop("batch_no")
             tables.update({n: b(cat) for n, b in wh.CATALOG_BUILDERS.items()})
-        if sale_files:
-            sales = tickets.where(F.col("source_file").isin(sale_files))
+        if sale_batches[batch_no - 1]:
+            sales = staged_sales.where(F.col("batch_no") == batch_no).drop("batch_no")
             tables.update({n: b(sales) for n, b in wh.SALES_BUILDERS.items()})
         added = merge_tables(spark, tables, warehouse_dir) if tables else {}
         for name in wh.TABLE_NAMES:
