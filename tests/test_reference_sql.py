@@ -38,6 +38,7 @@ JOBS = {
     "join_sales_product": reports.join_sales_product,
     "join_report_labels": reports.join_report_labels,
     "sales_reconciliation": reports.sales_reconciliation,
+    "sales_by_day": reports.sales_by_day,
     "warehouse_row_counts": audit.warehouse_row_counts,
     "catalog_price_total": catalog.catalog_price_total,
     "distinct_rows": columns.distinct_rows,

@@ -84,6 +84,18 @@ def sales_by_title_subtitle(tables: Tables) -> DataFrame:
     )
 
 
+def sales_by_day(tables: Tables) -> DataFrame:
+    """Tickets and revenue per sale day.  The fact is summed per date key
+    first, so the join to the date dimension sees one row per day."""
+    per_day = tables["sales_fact"].groupBy("date").agg(
+        F.count(F.lit(1)).alias("tickets"), F.sum("sales").cast(TOTAL_TYPE).alias("total_sales")
+    )
+    days = tables["date_dim"].select(F.col("id").alias("_d"), "year", "month", "day")
+    return per_day.join(days, per_day["date"] == days["_d"], "left").select(
+        "year", "month", "day", "tickets", "total_sales"
+    )
+
+
 def join_report_labels(tables: Tables) -> DataFrame:
     """Per-product totals with title, subtitle, category key and category name."""
     with_product = _product_totals_with_dim(tables, "title", "subtitle", "category")

@@ -63,6 +63,11 @@ def sales_by_title_subtitle(spark: SparkSession, data_dir: str, warehouse_dir: s
     return reports.sales_by_title_subtitle(landed_tables(spark, data_dir, TOTALS, warehouse_dir))
 
 
+def sales_by_day(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    daily = {**TOTALS, "sales_fact": ("date", "sales")}
+    return reports.sales_by_day(landed_tables(spark, data_dir, daily, warehouse_dir))
+
+
 def join_sales_colour(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     return reports.join_sales_colour(landed_tables(spark, data_dir, PER_SALE, warehouse_dir))
 
