@@ -62,33 +62,37 @@ def _dedup_pages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(list(FEED_KEY))
 
 
-def _with_validity(feed: DataFrame) -> DataFrame:
-    doc = F.try_parse_json("payload")
-    products = F.expr("variant_get(try_parse_json(payload), '$.data.products.products')")
-    return feed.withColumns(
-        {
-            "_valid": doc.isNotNull(),
-            "_no_list": products.isNull() | F.expr(
-                "is_variant_null(variant_get(try_parse_json(payload), '$.data.products.products'))"
-            ),
-        }
+def parsed_pages(feed: DataFrame) -> DataFrame:
+    """Deduplicated pages, each parsed once: ``_valid`` (the payload is JSON),
+    ``_no_list`` (its product list is missing or null) and ``doc`` (the
+    payload read with the declared schema; null when not valid)."""
+    pages = _dedup_pages(feed).withColumn("_v", F.try_parse_json("payload"))
+    products = F.expr("variant_get(_v, '$.data.products.products')")
+    return pages.select(
+        *FEED_KEY,
+        F.col("_v").isNotNull().alias("_valid"),
+        (products.isNull() | F.expr("is_variant_null(variant_get(_v, '$.data.products.products'))")).alias("_no_list"),
+        F.when(F.col("_v").isNotNull(), F.from_json("payload", FEED_PAYLOAD_SCHEMA)).alias("doc"),
     )
 
 
 def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deduplicated pages with the parsed document ``doc``, and the quarantine
-    of pages whose payload is not valid JSON (category, page, fetched_at)."""
-    pages = _with_validity(_dedup_pages(feed))
-    good = pages.where("_valid").select(*FEED_KEY, F.from_json("payload", FEED_PAYLOAD_SCHEMA).alias("doc"))
-    bad = pages.where(~F.col("_valid")).select(*FEED_KEY)
-    return good, bad
+    """Pages with their parsed document ``doc``, and the quarantine of pages
+    whose payload is not valid JSON (category, page, fetched_at)."""
+    pages = parsed_pages(feed)
+    return pages.where("_valid").select(*FEED_KEY, "doc"), pages.where(~F.col("_valid")).select(*FEED_KEY)
+
+
+def _items_of(pages: DataFrame) -> DataFrame:
+    return pages.where("_valid").select(
+        *FEED_KEY, F.posexplode("doc.data.products.products").alias("item_pos", "item")
+    )
 
 
 def feed_items(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per listed item: fetch key, ``item_pos`` (0-based) and ``item``."""
-    good, bad = parse_feed(feed)
-    items = good.select(*FEED_KEY, F.posexplode("doc.data.products.products").alias("item_pos", "item"))
-    return items, bad
+    pages = parsed_pages(feed)
+    return _items_of(pages), pages.where(~F.col("_valid")).select(*FEED_KEY)
 
 
 def read_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +130,10 @@ def select_feed_pages(
     product list is dropped (an empty list does not end it).  Pages that are
     not valid JSON are dropped but end nothing.
     """
-    pages = _with_validity(_dedup_pages(feed)).select(*FEED_KEY, "_valid", "_no_list")
+    return _select(parsed_pages(feed), terms, max_pages, single_category).select(*FEED_KEY, "position")
+
+
+def _select(pages: DataFrame, terms: DataFrame, max_pages: int | None, single_category: str | None) -> DataFrame:
     config = terms.select(F.col("term").alias("category"), "position")
     if single_category is None:
         pages = pages.join(config, "category")
@@ -143,7 +150,7 @@ def select_feed_pages(
     )
     if max_pages is not None:
         kept = kept.where(F.col("page") < F.lit(max_pages))
-    return kept.select(*FEED_KEY, "position")
+    return kept
 
 
 def filter_product_type(items: DataFrame, product_type: str = DEFAULT_PRODUCT_TYPE) -> DataFrame:
@@ -227,10 +234,13 @@ def selected_items(
     max_pages: int | None = None,
     single_category: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Items of the selected pages, with the category position; plus the quarantine."""
-    items, bad = feed_items(feed)
-    chosen = select_feed_pages(feed, terms, max_pages, single_category)
-    return items.join(chosen, list(FEED_KEY)), bad
+    """Items of the selected pages, with the category position; plus the quarantine.
+
+    The pages are parsed once; selection and item listing share that parse."""
+    pages = parsed_pages(feed)
+    chosen = _select(pages, terms, max_pages, single_category)
+    items = chosen.select(*FEED_KEY, "position", F.posexplode("doc.data.products.products").alias("item_pos", "item"))
+    return items, pages.where(~F.col("_valid")).select(*FEED_KEY)
 
 
 def dedup_catalog(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
