@@ -136,12 +136,13 @@ def crawl_catalog_snapshot(
         single_category=single_category,
     )
     checkpoint_root(spark)
-    snapshot = snapshot.checkpoint()
-    bad.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    # Index in uid order (range-partitioned, so no single task holds the
+    # snapshot), then fix the rows once: both writes and the result share them.
+    indexed = snapshot.orderBy("uid").withColumn("row_idx", F.monotonically_increasing_id()).checkpoint()
+    bad.write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
     label = spark.range(1).select(run_label(F.lit(run_time or dt.datetime.now()).cast("timestamp_ntz"))).first()[0]
-    csv_rows = _snapshot_for_csv(snapshot).withColumn("source_file", F.lit(f"catalog_{label}.csv"))
-    # Increasing index in uid order; range-partitioned, so no single task holds the snapshot.
-    csv_rows = csv_rows.orderBy("uid").withColumn("row_idx", F.monotonically_increasing_id())
-    write_snapshots(csv_rows.select("source_file", "row_idx", *cat.SNAPSHOT_COLUMNS), f"{output_dir}/snapshots")
-    write_by_category(csv_rows.select("source_file", "row_idx", *cat.SNAPSHOT_COLUMNS), f"{output_dir}/by_category")
-    return snapshot
+    csv_rows = _snapshot_for_csv(indexed).withColumn("source_file", F.lit(f"catalog_{label}.csv"))
+    csv_rows = csv_rows.select("source_file", "row_idx", *cat.SNAPSHOT_COLUMNS)
+    write_snapshots(csv_rows, f"{output_dir}/snapshots")
+    write_by_category(csv_rows, f"{output_dir}/by_category")
+    return indexed.select(*cat.SNAPSHOT_COLUMNS)
