@@ -30,6 +30,7 @@ def _as_text(cols: list[str]):
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Primary key values held by more than one row, per table."""
     found = []
     for name in TABLE_NAMES:
         keys = list(TABLE_KEYS[name])
@@ -51,6 +52,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Non-null foreign key values with no parent row, with the rows holding each."""
     found = []
     for child, column, parent, parent_col in FOREIGN_KEYS:
         values = (
@@ -72,6 +74,7 @@ def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def audit_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Duplicate keys and orphan foreign keys of the given tables."""
     return duplicate_keys(tables).unionByName(orphan_keys(tables))
 
 

@@ -112,6 +112,7 @@ def _top(df: DataFrame, value: str, key: str, n: int, ascending: bool = False) -
 
 
 def top_products(tables: Tables, n: int = 5) -> DataFrame:
+    """The n products with the most revenue, with their titles."""
     with_title = _product_totals_with_dim(tables, "title")
     return _top(with_title, "total_sales", "product", n).select("product", "title", "total_sales")
 
@@ -125,10 +126,12 @@ def top_titles(tables: Tables, n: int = 5) -> DataFrame:
 
 
 def top_categories(tables: Tables, n: int = 5) -> DataFrame:
+    """The n category keys with the most revenue."""
     return _top(sales_by_category(tables), "sum_category_sales", "category", n)
 
 
 def bottom_categories(tables: Tables, n: int = 5) -> DataFrame:
+    """The n category keys with the least revenue among those with a sale."""
     return _top(sales_by_category(tables), "sum_category_sales", "category", n, ascending=True)
 
 

@@ -94,6 +94,7 @@ FOREIGN_KEYS = (
 
 
 def table_schema(name: str) -> StructType:
+    """The declared schema of a warehouse table."""
     ddl = DAILY_FIRST_FACT_DDL if name == "sales_fact_daily_first" else TABLE_DDL[name]
     return StructType.fromDDL(ddl)
 
@@ -126,6 +127,7 @@ def stage_products(catalog: DataFrame) -> DataFrame:
 
 
 def sales_stage_columns() -> dict:
+    """The derived sales columns: colourway id, ticket key, date key and parts, currency key."""
     day = valid_date("sale_date")
     return {
         "product_color_id": colour_id("uid"),
@@ -151,6 +153,7 @@ def stage_sales(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dim_currency(catalog: DataFrame) -> DataFrame:
+    """One row per distinct non-null currency, keyed by its hash."""
     rows = catalog.where(F.col("currency").isNotNull()).select(
         surrogate_key("currency").alias("id"), clean("currency").alias("acronym")
     )
@@ -158,6 +161,7 @@ def dim_currency(catalog: DataFrame) -> DataFrame:
 
 
 def dim_product_type(catalog: DataFrame) -> DataFrame:
+    """One row per distinct non-null product type, keyed by its hash."""
     rows = catalog.where(F.col("product_type").isNotNull()).select(
         surrogate_key("product_type").alias("id"), clean("product_type").alias("name")
     )
@@ -165,6 +169,7 @@ def dim_product_type(catalog: DataFrame) -> DataFrame:
 
 
 def dim_label(catalog: DataFrame) -> DataFrame:
+    """One row per distinct non-null parent label, keyed by its hash."""
     rows = catalog.where(F.col("label").isNotNull()).select(
         surrogate_key("label").alias("id"), clean("label").alias("name")
     )
@@ -198,6 +203,7 @@ def channel_members(catalog: DataFrame, *extra: str) -> DataFrame:
 
 
 def dim_channel(catalog: DataFrame) -> DataFrame:
+    """One row per distinct channel list member, keyed by its hash."""
     rows = channel_members(catalog).select(
         surrogate_key("member").alias("id"), clean("member").alias("name")
     )
@@ -205,6 +211,7 @@ def dim_channel(catalog: DataFrame) -> DataFrame:
 
 
 def bridge_product_channel(catalog: DataFrame) -> DataFrame:
+    """Distinct (channel key, cleaned parent id) pairs over all catalog rows."""
     rows = channel_members(catalog, "cloud_prod_id").select(
         surrogate_key("member").alias("channel"), clean("cloud_prod_id").alias("product")
     )
@@ -246,6 +253,7 @@ def dim_product(catalog: DataFrame, columns=None) -> DataFrame:
 
 
 def color_projection(catalog: DataFrame) -> DataFrame:
+    """Catalog rows projected onto color_dim's columns, before dedup."""
     cid = colour_id("uid")
     return catalog.select(
         *LOAD_ORDER,
@@ -279,6 +287,7 @@ def dim_color(catalog: DataFrame, columns=None) -> DataFrame:
 
 
 def dim_date(tickets: DataFrame) -> DataFrame:
+    """One row per distinct valid sale date."""
     day = valid_date("sale_date")
     rows = (
         tickets.select(day.alias("d"))

@@ -17,11 +17,13 @@ from tillroll.sources.landed import catalog_rows, feed_pages, product_pages, sea
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed item of the landed feed pages with its ids, type, price and channels."""
     items, _ = cat.read_feed(feed_pages(spark, data_dir))
     return items
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed pages whose payload is not valid JSON, by fetch key."""
     _, bad = cat.read_feed(feed_pages(spark, data_dir))
     return bad
 
@@ -29,10 +31,12 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_feed_pages(
     spark: SparkSession, data_dir: str, max_pages: int | None = None, single_category: str | None = None
 ) -> DataFrame:
+    """Fetch keys of the pages a crawl uses: configured categories, page limit, stop at the first null list."""
     return cat.select_feed_pages(feed_pages(spark, data_dir), search_terms(spark, data_dir), max_pages, single_category)
 
 
 def filter_product_type(spark: SparkSession, data_dir: str, product_type: str = cat.DEFAULT_PRODUCT_TYPE) -> DataFrame:
+    """Feed items of one product type (exact match), over every readable page."""
     items, _ = cat.feed_items(feed_pages(spark, data_dir))
     return cat.filter_product_type(items, product_type).select(
         *cat.FEED_KEY,
@@ -44,6 +48,7 @@ def filter_product_type(spark: SparkSession, data_dir: str, product_type: str =
 
 
 def flatten_catalog(spark: SparkSession, data_dir: str, base: str = cat.BASE_URL) -> DataFrame:
+    """One catalog row per (item, colourway) over every readable feed page."""
     items, _ = cat.feed_items(feed_pages(spark, data_dir))
     return cat.flatten(items, base).select(*cat.FLATTEN_COLUMNS)
 
@@ -56,17 +61,20 @@ def _selected_rows(spark: SparkSession, data_dir: str, product_type: str | None)
 
 
 def dedup_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One crawled row per uid from the selected pages; the earliest listed category wins."""
     rows = _selected_rows(spark, data_dir, None)
     cols = ["uid", "category", "page", "item_pos", "color_num", "cloud_prod_id", "color_id"]
     return cat.dedup_catalog(rows.select(*cols, "position", "fetched_at"), columns=cols)
 
 
 def catalog_counts(spark: SparkSession, data_dir: str, product_type: str = cat.DEFAULT_PRODUCT_TYPE) -> DataFrame:
+    """Crawled catalog rows of one product type before deduplication, and their distinct uids."""
     rows = _selected_rows(spark, data_dir, product_type)
     return rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("uid").alias("distinct_uids"))
 
 
 def nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and image fields of every colourway in the feed."""
     items, _ = cat.feed_items(feed_pages(spark, data_dir))
     cw = items.select(*cat.FEED_KEY, "item_pos", F.posexplode("item.colorways").alias("_p", "cw"))
     c = F.col("cw")
@@ -83,21 +91,25 @@ def nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_url(spark: SparkSession, data_dir: str, base: str = cat.BASE_URL) -> DataFrame:
+    """Every distinct item URL with the country-language token expanded."""
     items, _ = cat.feed_items(feed_pages(spark, data_dir))
     urls = items.select(F.col("item.url").alias("url")).where(F.col("url").isNotNull()).distinct()
     return urls.select("url", cat.expand_url("url", base).alias("prod_url"))
 
 
 def extract_page_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product URL: its latest fetch with the description and rating found there."""
     return pg.extract_page_details(product_pages(spark, data_dir))
 
 
 def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed catalog row with the description and rating of its product page."""
     rows = catalog_rows(spark, data_dir).select(*LOAD_ORDER, "prod_url")
     return pg.enrich(rows, product_pages(spark, data_dir), "prod_url")
 
 
 def catalog_price_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per currency: the uids of the first catalog row per uid and their summed current prices."""
     firsts = first_rows(catalog_rows(spark, data_dir), ["uid"], columns=["uid", "currency", "current_price"])
     return firsts.groupBy("currency").agg(
         F.count(F.lit(1)).alias("rows"),

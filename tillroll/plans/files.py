@@ -17,6 +17,7 @@ from tillroll.sources.taps import parse_taps, write_taps_csv
 
 
 def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed catalog rows typed (channels, rating, prices); malformed rows left out."""
     good, _ = cf.typed_catalog(catalog_rows(spark, data_dir))
     return good
 
@@ -40,11 +41,13 @@ def tap_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed sales rows typed, with the folder date of their file; invalid dates left out."""
     good, _ = sf.typed_sales(ticket_lines(spark, data_dir))
     return good
 
 
 def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed catalog and sales file with its size, index range, load rank and date."""
     return lineage(catalog_rows(spark, data_dir), ticket_lines(spark, data_dir))
 
 
@@ -58,6 +61,7 @@ def write_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def write_catalog_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes each snapshot's rows into one folder per category; returns the rows per folder."""
     output_dir = output_dir or scratch_dir(spark, "catalog-by-category")
     cf.write_by_category(catalog_rows(spark, data_dir), output_dir)
     back = cf.read_by_category(spark, output_dir)

@@ -23,6 +23,7 @@ def catalog_calendar(
     first_day: dt.date = gen.DEFAULT_FIRST_DAY,
     last_day: dt.date = gen.DEFAULT_LAST_DAY,
 ) -> DataFrame:
+    """Every distinct catalog uid paired with every day of the range, both ends included."""
     uids = catalog_rows(spark, data_dir).select("uid").distinct()
     return gen.catalog_calendar(uids, first_day, last_day).select("uid", "day")
 

@@ -31,6 +31,7 @@ COUNT_SCHEMA = "table_name string, row_count bigint"
 
 
 def table_location(warehouse_dir: str, name: str) -> str:
+    """The folder of one warehouse table."""
     return f"{warehouse_dir.rstrip('/')}/{name}"
 
 
@@ -63,6 +64,7 @@ def read_table(
 
 
 def read_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """All ten warehouse tables with their declared types."""
     return {n: read_table(spark, warehouse_dir, n) for n in wh.TABLE_NAMES}
 
 
@@ -102,6 +104,7 @@ def resume_load(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataF
 
 
 def older_schemas() -> dict[str, StructType]:
+    """Declared schemas that differ in the older load: its four-column fact."""
     return {"sales_fact": wh.table_schema("sales_fact_daily_first")}
 
 
@@ -194,6 +197,7 @@ def incremental_load(
     batches: Sequence[Sequence[str]] | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
+    """Merge the landed files in arrival batches (default: one per sales day); report what each batch added."""
     catalog, tickets = catalog_rows(spark, data_dir), ticket_lines(spark, data_dir)
     batches = batches if batches is not None else default_batches(spark, catalog, tickets)
     warehouse_dir = warehouse_dir or scratch_dir(spark, "warehouse-batches")
@@ -220,6 +224,7 @@ def truncate_table(spark: SparkSession, name: str, database: str = "default") ->
 
 
 def drop_tables(spark: SparkSession, database: str = "default") -> None:
+    """Drop the ten registered tables (their folders stay)."""
     for name in wh.TABLE_NAMES:
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
 
@@ -253,4 +258,5 @@ def warehouse_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def tables_exist(spark: SparkSession, warehouse_dir: str) -> dict[str, bool]:
+    """Which of the ten tables have a folder in the warehouse."""
     return {n: path_exists(spark, table_location(warehouse_dir, n)) for n in wh.TABLE_NAMES}

@@ -12,4 +12,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
+    """Reference SQL per job name, read from the .sql files."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -110,4 +110,5 @@ def write_by_category(rows: DataFrame, root: str, group: str = "source_file", mo
 
 
 def read_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows back from the per-category folders."""
     return read_csv(spark, root, CATALOG_ROW_DDL, basePath=root)

@@ -37,6 +37,7 @@ TICKET_COLUMNS = ("source_file", "row_idx", "ticket_id", "uid", "currency", "sal
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet dataset of one landed table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -59,6 +60,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed catalog snapshot rows."""
     return read_table(spark, data_dir, "catalog_rows")
 
 
@@ -68,16 +70,20 @@ def ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed responses."""
     return read_table(spark, data_dir, "feed_pages")
 
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured feed categories."""
     return read_table(spark, data_dir, "search_terms")
 
 
 def product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched product detail pages."""
     return read_table(spark, data_dir, "product_pages")
 
 
 def tap_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed tap log lines."""
     return read_table(spark, data_dir, "tap_events")

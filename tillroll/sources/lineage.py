@@ -13,6 +13,7 @@ from tillroll.sources.sales_files import folder_date
 
 
 def file_inventory(rows: DataFrame, dataset: str, date_of_file) -> DataFrame:
+    """Per file: rows, index range, load rank within the dataset and file date."""
     per_file = rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("row_idx").alias("min_row_idx"),
@@ -31,6 +32,7 @@ def file_inventory(rows: DataFrame, dataset: str, date_of_file) -> DataFrame:
 
 
 def source_lineage(catalog: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The file inventory of catalog and sales files."""
     return file_inventory(catalog, "catalog", snapshot_date).unionByName(
         file_inventory(tickets, "sales", folder_date)
     )

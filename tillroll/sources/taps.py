@@ -60,4 +60,5 @@ def parse_taps(taps: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_taps_csv(good: DataFrame, path: str) -> None:
+    """Readable taps as CSV with a header."""
     write_csv(good.select(*TAP_CSV_COLUMNS), path)

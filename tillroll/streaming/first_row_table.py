@@ -96,7 +96,7 @@ def run_file_stream(
     table: FirstRowTable,
     checkpoint_dir: str,
     file_format: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 100,
     available_now: bool = True,
 ):
     """Start a stream over the files landing in ``landing_dir`` that merges

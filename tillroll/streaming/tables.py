@@ -31,11 +31,13 @@ def _with_lineage(ddl: str, partition: str) -> StructType:
 
 
 def sales_fact_table(path: str) -> FirstRowTable:
+    """The streamed fact's table, partitioned by sale day."""
     schema = _with_lineage(wh.TABLE_DDL["sales_fact"], "sale_day date")
     return FirstRowTable(path, schema, wh.TABLE_KEYS["sales_fact"], LOAD_ORDER, "sale_day")
 
 
 def colour_dim_table(path: str) -> FirstRowTable:
+    """The streamed colour dimension's table, partitioned by hash bucket."""
     schema = _with_lineage(wh.TABLE_DDL["color_dim"], "bucket int")
     return FirstRowTable(path, schema, wh.TABLE_KEYS["color_dim"], LOAD_ORDER, "bucket")
 
@@ -59,9 +61,10 @@ def start_sales_fact_stream(
     table_dir: str,
     checkpoint_dir: str,
     file_format: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 100,
     available_now: bool = True,
 ):
+    """Start the stream that keeps the sales fact from landed sales files."""
     return run_file_stream(
         spark, landing_dir, StructType.fromDDL(TICKET_FILE_DDL), prepare_sales, sales_fact_table(table_dir),
         checkpoint_dir, file_format, max_files_per_trigger, available_now,
@@ -74,9 +77,10 @@ def start_colour_dim_stream(
     table_dir: str,
     checkpoint_dir: str,
     file_format: str = "parquet",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 100,
     available_now: bool = True,
 ):
+    """Start the stream that keeps the colour dimension from landed catalog files."""
     return run_file_stream(
         spark, landing_dir, StructType.fromDDL(CATALOG_ROW_DDL), prepare_colours, colour_dim_table(table_dir),
         checkpoint_dir, file_format, max_files_per_trigger, available_now,
@@ -89,4 +93,5 @@ def sales_fact_view(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def colour_dim_view(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The maintained colour dimension with its own columns."""
     return colour_dim_table(table_dir).read(spark).select(*wh.table_schema("color_dim").fieldNames())
