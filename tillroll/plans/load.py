@@ -217,7 +217,10 @@ def create_tables(spark: SparkSession, warehouse_dir: str, database: str = "defa
 
 
 def truncate_table(spark: SparkSession, name: str, database: str = "default") -> None:
-    """Remove every row, keeping the table and its declared columns."""
+    """Remove every row, keeping the table and its declared columns.
+
+    Spark refuses ``TRUNCATE TABLE`` on tables over an external location, so
+    the table is overwritten with no rows instead."""
     table = f"{database}.{name}"
     schema = spark.table(table).schema
     spark.createDataFrame([], schema).write.insertInto(table, overwrite=True)
