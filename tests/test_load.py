@@ -72,6 +72,7 @@ def test_resume_after_a_stopped_load(spark, tiny):
 def test_merge_never_updates(spark):
     schema = wh.table_schema("currency_dim")
     path = fresh_dir()
+    # Made-up currency rows for the test.
     first = spark.createDataFrame([(Decimal(1), "AAA"), (Decimal(2), "BBB")], "id decimal(38,0), acronym string")
     later = spark.createDataFrame([(Decimal(2), "CHANGED"), (Decimal(3), "CCC")], "id decimal(38,0), acronym string")
     assert merge_into(spark, first, path, ["id"], schema) == 2

@@ -1,4 +1,6 @@
-"""The product page parser on small made-up pages, including broken HTML."""
+"""The product page parser on small made-up pages, including broken HTML.
+
+Every page below is made up for the test."""
 
 from __future__ import annotations
 
