@@ -89,8 +89,25 @@ JOBS = {
 ORDERED = {"top_products", "top_titles", "top_categories", "bottom_categories", "top_products_per_category"}
 
 
+# Jobs with one physical merge per arrival batch; compared on the smallest folder.
+SLOW_JOBS = {
+    "incremental_load_batches": load.incremental_load,
+}
+
+
 def test_every_sql_file_has_a_job():
-    assert set(reference_sql()) == set(JOBS)
+    assert set(reference_sql()) == set(JOBS) | set(SLOW_JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(SLOW_JOBS))
+def test_slow_job_matches_sql(spark, name):
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/sf0.001"
+    expected = rows_of_sql(duck(data_dir), reference_sql()[name])
+    actual = rows_of_spark(SLOW_JOBS[name](spark, data_dir))
+    problem = diff(expected, actual)
+    assert not problem, f"{name}: {problem}"
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
