@@ -65,6 +65,7 @@ def merge_into(
     keys: Sequence[str],
     schema: StructType,
     partition_by: str | None = None,
+    touched: Sequence | None = None,
 ) -> int:
     """Append to the table at ``path`` the given rows whose key is absent.
 
@@ -75,7 +76,8 @@ def merge_into(
     With ``partition_by`` (a column the key determines, such as the sale day
     of a ticket key), the table is partitioned by it and the anti-join reads
     only the partitions the incoming rows touch: a daily batch costs the size
-    of its days, not of the whole table.
+    of its days, not of the whole table.  ``touched`` may name those
+    partition values up front (a caller that already knows them saves a job).
     """
     existed = path_exists(spark, path)
     ensure_table(spark, path, schema, partition_by)
@@ -84,16 +86,20 @@ def merge_into(
         # A table created just now is empty: every incoming row is new.
         return _append(incoming.persist(StorageLevel.MEMORY_AND_DISK), path, keys, partition_by)
     target = read_target(spark, path, schema)
+    cached = False
     if partition_by is not None:
-        # The incoming rows are used twice (touched partitions, then the
-        # anti-join), so they are computed once.
-        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-        touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
+        if touched is None:
+            # The incoming rows are used twice (touched partitions, then the
+            # anti-join), so they are computed once.
+            incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+            cached = True
+            touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
+        touched = list(touched)
         target = target.where(F.col(partition_by).isin(touched)) if touched else target.where(F.lit(False))
     keys = list(keys) + ([partition_by] if partition_by and partition_by not in keys else [])
     fresh = anti_join_new_keys(incoming, target, keys).persist(StorageLevel.MEMORY_AND_DISK)
     added = _append(fresh, path, keys, partition_by)
-    if partition_by is not None:
+    if cached:
         incoming.unpersist()
     return added
 

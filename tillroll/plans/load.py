@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.keys import surrogate_key
+from tillroll.functions.parsing import valid_date
 from tillroll.operators import warehouse as wh
 from tillroll.operators.merge import ensure_table, merge_into, path_exists, read_target
 from tillroll.session import scratch_dir
@@ -42,16 +44,19 @@ def merge_tables(
     schemas: Mapping[str, StructType] | None = None,
     keys: Mapping[str, Sequence[str]] | None = None,
     partitions: Mapping[str, str] | None = None,
+    touched: Mapping[str, Sequence] | None = None,
 ) -> dict[str, int]:
     """Merge each table's rows into its Parquet table, in the given order
-    (parents first).  Returns the rows appended per table."""
+    (parents first).  Returns the rows appended per table.  ``touched`` may
+    give, per partitioned table, the partition values the rows fall in."""
     keys = {**wh.TABLE_KEYS, **(keys or {})}
     partitions = wh.TABLE_PARTITIONS if partitions is None else partitions
     added = {}
     for name, rows in tables.items():
         schema = (schemas or {}).get(name) or wh.table_schema(name)
         added[name] = merge_into(
-            spark, rows, table_location(warehouse_dir, name), keys[name], schema, partitions.get(name)
+            spark, rows, table_location(warehouse_dir, name), keys[name], schema, partitions.get(name),
+            (touched or {}).get(name),
         )
     return added
 
@@ -174,6 +179,16 @@ def load_in_batches(
     sale_batches = [[f for f in files if f in sales_files] for files in batches]
     staged_cat = stage_batches(spark, catalog, cat_batches, f"{staging_dir}/catalog")
     staged_sales = stage_batches(spark, tickets, sale_batches, f"{staging_dir}/sales")
+    # The fact's date keys per batch, found in one pass over the staged rows.
+    day = valid_date("sale_date")
+    fact_days: dict[int, list] = {}
+    for r in (
+        staged_sales.where(day.isNotNull())
+        .select("batch_no", "sale_date").distinct()
+        .select("batch_no", surrogate_key(F.date_format(day, "yyyyMMdd")).alias("k")).distinct()
+        .collect()
+    ):
+        fact_days.setdefault(r.batch_no, []).append(r.k)
     report = []
     for batch_no in range(1, len(batches) + 1):
         tables = {}
@@ -183,7 +198,8 @@ def load_in_batches(
         if sale_batches[batch_no - 1]:
             sales = staged_sales.where(F.col("batch_no") == batch_no).drop("batch_no")
             tables.update({n: b(sales) for n, b in wh.SALES_BUILDERS.items()})
-        added = merge_tables(spark, tables, warehouse_dir) if tables else {}
+        touched = {"sales_fact": fact_days.get(batch_no, [])}
+        added = merge_tables(spark, tables, warehouse_dir, touched=touched) if tables else {}
         for name in wh.TABLE_NAMES:
             n_added = added.get(name, 0)
             counts[name] += n_added
