@@ -101,3 +101,15 @@ def test_reports_over_loaded_tables_equal_landed(spark, tiny):
     for job in (reports.top_products, reports.top_products_per_category, reports.sales_by_category,
                 reports.rank_in_category, reports.join_sales_colour, reports.sales_reconciliation):
         assert rows(job(spark, tiny, warehouse_dir=target)) == rows(job(spark, tiny)), job.__name__
+
+
+def test_table_ddl_create_load_truncate(spark, tiny):
+    target = fresh_dir()
+    report = {r.table_name: r for r in load.warehouse_tables(spark, tiny, target).collect()}
+    built = landed_tables(spark, tiny)
+    assert set(report) == set(wh.TABLE_NAMES)
+    for name, r in report.items():
+        assert r.rows_loaded == built[name].count(), name
+        assert r.rows_after_truncate == 0, name
+        declared = [f.name for f in wh.table_schema(name).fields]
+        assert sorted(c.split()[0] for c in r.columns.split(", ")) == sorted(declared), name

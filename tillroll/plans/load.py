@@ -254,7 +254,7 @@ def warehouse_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     the load and after the truncate."""
     warehouse_dir = warehouse_dir or scratch_dir(spark, "warehouse-ddl")
     database = "tillroll_" + warehouse_dir.rstrip("/").rsplit("-", 1)[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse_dir.rstrip('/')}/_catalog'")
     for name in wh.TABLE_NAMES:
         ensure_table(spark, table_location(warehouse_dir, name), wh.table_schema(name), wh.TABLE_PARTITIONS.get(name))
     create_tables(spark, warehouse_dir, database)
