@@ -15,6 +15,7 @@ finished by running it again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -253,7 +254,7 @@ def warehouse_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     them; returns per table its declared columns and the rows seen after
     the load and after the truncate."""
     warehouse_dir = warehouse_dir or scratch_dir(spark, "warehouse-ddl")
-    database = "tillroll_" + warehouse_dir.rstrip("/").rsplit("-", 1)[-1]
+    database = "tillroll_" + uuid.uuid4().hex[:12]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse_dir.rstrip('/')}/_catalog'")
     for name in wh.TABLE_NAMES:
         ensure_table(spark, table_location(warehouse_dir, name), wh.table_schema(name), wh.TABLE_PARTITIONS.get(name))
@@ -262,6 +263,9 @@ def warehouse_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     report = []
     for name in wh.TABLE_NAMES:
         table = f"{database}.{name}"
+        if name in wh.TABLE_PARTITIONS:
+            # Partitions written by path are unknown to the catalog until recovered.
+            spark.sql(f"MSCK REPAIR TABLE {table}")
         spark.sql(f"REFRESH TABLE {table}")
         loaded = spark.table(table).count()
         truncate_table(spark, name, database)
