@@ -231,6 +231,9 @@ def create_tables(spark: SparkSession, warehouse_dir: str, database: str = "defa
         part = wh.TABLE_PARTITIONS.get(name)
         by = f" PARTITIONED BY ({part})" if part else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet{by} LOCATION '{location}'")
+        if part:
+            # Register the partitions already in the folder.
+            spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
 
 
 def truncate_table(spark: SparkSession, name: str, database: str = "default") -> None:
