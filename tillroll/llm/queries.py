@@ -79,7 +79,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
     encoded = pieces.encode_pieces(table(spark, data_dir, "documents"), model_file, decode=True)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"), F.coalesce(F.element_at("ends", -1), F.lit(0)).alias("n_bytes"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_bytes"),
     )
 
 
