@@ -14,11 +14,11 @@ def _lowest(links: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node that has a link to another node.
+    """(node, component) for every node from which a smaller one can be reached.
 
     ``links`` has long columns ``a`` and ``b``; direction, repeats, nulls and
     links of a node to itself do not matter.  A component is named by its
-    smallest node.
+    smallest node, which has no row itself.
 
     Alternates two steps until nothing changes: every node sends its larger
     neighbours to its smallest one, then its smaller neighbours as well.  The

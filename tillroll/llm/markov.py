@@ -55,6 +55,11 @@ def word_class(word: bytes) -> int:
     return 0 if word == END else zlib.crc32(word) % (CLASSES - 1) + 1
 
 
+def _one_list(values: pa.Array) -> pa.ListArray:
+    """A column of one row that holds all of ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def word_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of texts as numbers: one row per stretch of up to 8 MB of text.
 
@@ -65,21 +70,22 @@ def word_blocks(docs: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for part in text_slices(batches, max_bytes=BLOCK_BYTES):
-            texts = [[*text.lower().split(), END] for text in utf8(part.column("text"))]
-            lengths = np.array([len(text) for text in texts], np.int32)
-            tokens = list(chain.from_iterable(texts))
+            texts = [text.lower().split() for text in utf8(part.column("text"))]
+            lengths = np.array([len(text) + 1 for text in texts], np.int32)
+            tokens = list(chain.from_iterable(chain(text, (END,)) for text in texts))
+            del texts
             number = {word: n for n, word in enumerate(dict.fromkeys(tokens))}
             found = np.fromiter(map(number.__getitem__, tokens), np.int32, len(tokens))
             learned = np.repeat(~np.array(part.column("held_out").to_pylist(), bool), lengths)
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([block], pa.int64()),
-                "doc_ids": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id")),
-                "held_out": pa.array([part.column("held_out").to_pylist()], pa.list_(pa.bool_())),
+                "doc_ids": _one_list(part.column("doc_id")),
+                "held_out": _one_list(part.column("held_out")),
                 "lengths": pa.array([lengths.tobytes()], pa.binary()),
                 "tokens": pa.array([found.tobytes()], pa.binary()),
-                "words": pa.array([[word.decode() for word in number]], pa.list_(pa.string())),
-                "classes": pa.array([np.fromiter(map(word_class, number), np.int32, len(number))], pa.list_(pa.int32())),
-                "counts": pa.array([np.bincount(found[learned], minlength=len(number))], pa.list_(pa.int64())),
+                "words": _one_list(pa.array(list(number), pa.binary()).cast(pa.string())),
+                "classes": _one_list(pa.array(np.fromiter(map(word_class, number), np.int32, len(number)))),
+                "counts": _one_list(pa.array(np.bincount(found[learned], minlength=len(number)))),
             })
             block += 1
 
