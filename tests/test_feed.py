@@ -135,3 +135,30 @@ def test_single_category(spark, folder):
     if unlisted:
         rows = catalog.select_feed_pages(spark, folder, single_category=unlisted[0]).collect()
         assert rows and all(r.position is None for r in rows)
+
+
+def test_only_whole_json_pages_are_read(spark):
+    from tillroll.operators.catalog import read_feed
+
+    # Made-up pages: one item each, followed by what a broken fetch may leave.
+    page = '{"data": {"products": {"products": [{"id": "p"}]}}}'
+    texts = [page, page + "<html>", page + page, page[:-1], page.replace('"id": "p"', '"id": "o", "id": "p"'), None, ""]
+    rows = [("shoes", n, None, text) for n, text in enumerate(texts)]
+    items, bad = read_feed(spark.createDataFrame(rows, "category string, page int, fetched_at timestamp_ntz, payload string"))
+    assert sorted(r.page for r in items.collect()) == [0, 4]
+    assert sorted(r.page for r in bad.collect()) == [1, 2, 3, 5, 6]
+
+
+def test_labels_keep_times_as_written(spark):
+    import datetime as dt
+
+    from tillroll.sources.catalog_files import run_label
+
+    # No clock in New York showed this time.
+    times = spark.createDataFrame([(dt.datetime(2023, 3, 12, 2, 30),)], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert times.select(run_label("t")).first()[0] == "12MAR2023_0230"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -113,3 +113,13 @@ def test_table_ddl_create_load_truncate(spark, tiny):
         assert r.rows_after_truncate == 0, name
         declared = [f.name for f in wh.table_schema(name).fields]
         assert sorted(c.split()[0] for c in r.columns.split(", ")) == sorted(declared), name
+
+
+def test_truncate_empties_the_fact_under_dynamic_overwrite(spark, tiny):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        report = load.warehouse_tables(spark, tiny).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert {r.rows_after_truncate for r in report} == {0}
+    assert all(r.rows_loaded for r in report)

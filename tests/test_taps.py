@@ -19,6 +19,10 @@ LINES = [
     (9, '{"date": "2023-02-30", "user_id": 7}', False),
     (10, '{"date": "2023-01-05", "user_id": 7.5}', False),
     (11, '[1, 2]', False),
+    (12, '{"date": "2023-01-05", "user_id": 7} trailing', False),
+    (13, '{"date": "2023-01-05", "user_id": 7}{"date": "2023-01-05", "user_id": 7}', False),
+    (14, '{"date": "2023-01-04", "user_id": 7, "date": "2023-01-05"}', True),
+    (15, '', False),
 ]
 
 

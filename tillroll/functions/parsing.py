@@ -20,11 +20,24 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 COLOUR_ID_LENGTH = 36
 
+# Marks the end of a text that is wrapped to check it.
+_END_KEY = "end of checked text"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json(c: Column | str) -> Column:
+    """Whether a text is exactly one JSON value; repeated keys are allowed.
+
+    Spark's JSON readers stop at the end of the first value.  So the text is put
+    before a last field of an object: that field is found only if the text ends
+    where its value does."""
+    wrapped = F.concat(F.lit('{"text":'), _col(c), F.lit(f',"{_END_KEY}":1}}'))
+    return F.coalesce(F.json_object_keys(wrapped) == F.array(F.lit("text"), F.lit(_END_KEY)), F.lit(False))
+
+
 def money(c: Column | str) -> Column:
     """A landed float amount rounded half up to ``decimal(18,2)``.
 

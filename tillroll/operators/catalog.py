@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import money
+from tillroll.functions.parsing import is_json, money
 from tillroll.operators.ordering import first_rows
 from tillroll.operators.pages import enrich
 
@@ -66,21 +66,9 @@ def parsed_pages(feed: DataFrame) -> DataFrame:
     """Deduplicated pages, each parsed once: ``_valid`` (the payload is JSON),
     ``_no_list`` (its product list is missing or null) and ``doc`` (the
     payload read with the declared schema; null when not valid)."""
-    pages = _dedup_pages(feed).withColumn("_v", F.try_parse_json("payload"))
-    products = F.expr("variant_get(_v, '$.data.products.products')")
-    return pages.select(
-        *FEED_KEY,
-        F.col("_v").isNotNull().alias("_valid"),
-        (products.isNull() | F.expr("is_variant_null(variant_get(_v, '$.data.products.products'))")).alias("_no_list"),
-        F.when(F.col("_v").isNotNull(), F.from_json("payload", FEED_PAYLOAD_SCHEMA)).alias("doc"),
-    )
-
-
-def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pages with their parsed document ``doc``, and the quarantine of pages
-    whose payload is not valid JSON (category, page, fetched_at)."""
-    pages = parsed_pages(feed)
-    return pages.where("_valid").select(*FEED_KEY, "doc"), pages.where(~F.col("_valid")).select(*FEED_KEY)
+    pages = _dedup_pages(feed).withColumn("_valid", is_json("payload"))
+    read = pages.select(*FEED_KEY, "_valid", F.when(F.col("_valid"), F.from_json("payload", FEED_PAYLOAD_SCHEMA)).alias("doc"))
+    return read.withColumn("_no_list", F.col("doc.data.products.products").isNull())
 
 
 def _items_of(pages: DataFrame) -> DataFrame:

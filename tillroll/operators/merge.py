@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,55 +76,29 @@ def merge_into(
     of a ticket key), the table is partitioned by it and the anti-join reads
     only the partitions the incoming rows touch: a daily batch costs the size
     of its days, not of the whole table.  ``touched`` may name those
-    partition values up front (a caller that already knows them saves a job).
+    partition values; otherwise the rows are computed once more to find them.
     """
     existed = path_exists(spark, path)
     ensure_table(spark, path, schema, partition_by)
-    incoming = rows.select(*schema.fieldNames())
-    if not existed:
-        # A table created just now is empty: every incoming row is new.
-        return _append(incoming.persist(StorageLevel.MEMORY_AND_DISK), path, keys, partition_by)
-    target = read_target(spark, path, schema)
-    cached = False
-    if partition_by is not None:
-        if touched is None:
-            # The incoming rows are used twice (touched partitions, then the
-            # anti-join), so they are computed once.
-            incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-            cached = True
-            touched = [r[0] for r in incoming.select(partition_by).distinct().collect()]
-        touched = list(touched)
-        target = target.where(F.col(partition_by).isin(touched)) if touched else target.where(F.lit(False))
-    keys = list(keys) + ([partition_by] if partition_by and partition_by not in keys else [])
-    fresh = anti_join_new_keys(incoming, target, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    added = _append(fresh, path, keys, partition_by)
-    if cached:
-        incoming.unpersist()
-    return added
-
-
-# Appends up to this many rows are written as one file per partition (or one
-# file); larger appends are spread by range so no task writes a whole day.
-SMALL_APPEND_ROWS = 1_000_000
-
-
-def _append(fresh: DataFrame, path: str, keys: Sequence[str], partition_by: str | None) -> int:
-    """Count and append persisted new rows; the cache is released after the write.
-
-    The count is known before the write, so the file layout follows the size:
-    a small append makes few files and needs no range sampling, a large one
-    is range-partitioned by (partition, key)."""
-    added = fresh.count()
-    if added:
-        small = added <= SMALL_APPEND_ROWS
-        if partition_by is not None:
-            if small:
-                out = fresh.repartition(F.col(partition_by))
-            else:
-                order = [F.col(partition_by), *[F.col(k) for k in keys if k != partition_by]]
-                out = fresh.repartitionByRange(*order)
-            out.write.mode("append").partitionBy(partition_by).parquet(path)
-        else:
-            (fresh.coalesce(1) if small else fresh).write.mode("append").parquet(path)
-    fresh.unpersist()
-    return added
+    fresh = rows.select(*schema.fieldNames())
+    if existed and partition_by is not None and touched is None:
+        touched = [r[0] for r in fresh.select(partition_by).distinct().collect()]
+
+    def target() -> DataFrame:
+        table = read_target(spark, path, schema)
+        if not existed or partition_by is None:
+            return table
+        return table.where(F.col(partition_by).isin(list(touched))) if touched else table.where(F.lit(False))
+
+    before = 0
+    if existed:
+        before = target().count()
+        keys = list(keys) + ([partition_by] if partition_by and partition_by not in keys else [])
+        fresh = anti_join_new_keys(fresh, target(), keys)
+    # Spark sizes the files from what it shuffles: large partitions are split, small ones put together.
+    if partition_by is None:
+        fresh.hint("rebalance").write.mode("append").parquet(path)
+    else:
+        fresh.hint("rebalance", F.col(partition_by)).write.mode("append").partitionBy(partition_by).parquet(path)
+    # Counting reads no column, only the row counts that Parquet files hold.
+    return target().count() - before

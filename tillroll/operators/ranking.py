@@ -28,9 +28,12 @@ from tillroll.session import checkpoint_root
 
 def rank_desc(df: DataFrame, group: str, value: str, out: str = "rank", descending: bool = True) -> DataFrame:
     """``df`` with ``out``: the rank of ``value`` within ``group``, greatest
-    first (least first when not ``descending``); null values rank last."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
+    first (least first when not ``descending``); null values rank last.
+
+    ``df`` is used twice, so it is checkpointed first: rank small, aggregated
+    rows."""
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     direction = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     ordered = counts.orderBy(F.col(group).asc_nulls_last(), direction)

@@ -11,14 +11,17 @@ from tillroll.functions.parsing import money
 from tillroll.operators import catalog as cat
 from tillroll.operators import pages as pg
 from tillroll.operators.ordering import LOAD_ORDER, first_rows
-from tillroll.session import checkpoint_root, scratch_dir
+from tillroll.session import checkpoint_root, scratch_dir, set_aside
 from tillroll.sources.catalog_files import channel_literal, run_label, write_by_category, write_snapshots
 from tillroll.sources.landed import catalog_rows, feed_pages, product_pages, search_terms
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed item of the landed feed pages with its ids, type, price and channels."""
-    items, _ = cat.read_feed(feed_pages(spark, data_dir))
+def read_feed(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every listed item of the landed feed pages with its ids, type, price and channels.
+
+    Pages that are not valid JSON go to the quarantine folder."""
+    items, bad = cat.read_feed(feed_pages(spark, data_dir))
+    set_aside(bad, "feed", quarantine_dir)
     return items
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import surrogate_key
 from tillroll.functions.parsing import parse_channels, valid_date
 from tillroll.operators import warehouse as wh
-from tillroll.session import checkpoint_root, scratch_dir
+from tillroll.session import checkpoint_root, scratch_dir, set_aside
 from tillroll.sources import catalog_files as cf
 from tillroll.sources import sales_files as sf
 from tillroll.sources.landed import catalog_rows, tap_events, ticket_lines
@@ -16,9 +16,10 @@ from tillroll.sources.lineage import source_lineage as lineage
 from tillroll.sources.taps import parse_taps, write_taps_csv
 
 
-def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed catalog rows typed (channels, rating, prices); malformed rows left out."""
-    good, _ = cf.typed_catalog(catalog_rows(spark, data_dir))
+def read_catalog_csv(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Landed catalog rows typed (channels, rating, prices); malformed rows go to the quarantine folder."""
+    good, bad = cf.typed_catalog(catalog_rows(spark, data_dir))
+    set_aside(bad, "catalog", quarantine_dir)
     return good
 
 
@@ -40,9 +41,10 @@ def tap_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
-def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed sales rows typed, with the folder date of their file; invalid dates left out."""
-    good, _ = sf.typed_sales(ticket_lines(spark, data_dir))
+def read_sales_csv(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Landed sales rows typed, with the folder date of their file; rows with invalid dates go to the quarantine folder."""
+    good, bad = sf.typed_sales(ticket_lines(spark, data_dir))
+    set_aside(bad, "sales", quarantine_dir)
     return good
 
 

@@ -85,14 +85,21 @@ def table_counts(
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
+def fact_days(tickets: DataFrame) -> DataFrame:
+    """The partitions of the sales fact that the rows fall in: one per valid sale date."""
+    day = valid_date("sale_date")
+    return tickets.select("sale_date").distinct().where(day.isNotNull()).select(surrogate_key(F.date_format(day, "yyyyMMdd")).alias("date")).distinct()
+
+
 def load_warehouse_tables(
     spark: SparkSession, catalog: DataFrame, tickets: DataFrame, warehouse_dir: str
 ) -> DataFrame:
     """Merge all ten tables, parents first.  Sales rows with an invalid date
     are set aside in ``quarantine_sales`` (insert-only as well, keyed by
     file and row)."""
-    merge_tables(spark, wh.build_tables(catalog, tickets), warehouse_dir)
-    bad = wh.quarantined_sales(tickets)
+    days = {"sales_fact": [r[0] for r in fact_days(tickets).collect()]}
+    merge_tables(spark, wh.build_tables(catalog, tickets), warehouse_dir, touched=days)
+    bad = wh.quarantined_sales(tickets).dropDuplicates(["source_file", "row_idx"])
     merge_into(spark, bad, table_location(warehouse_dir, "quarantine_sales"), ["source_file", "row_idx"], bad.schema)
     return table_counts(spark, warehouse_dir)
 
@@ -243,7 +250,13 @@ def truncate_table(spark: SparkSession, name: str, database: str = "default") ->
     the table is overwritten with no rows instead."""
     table = f"{database}.{name}"
     schema = spark.table(table).schema
-    spark.createDataFrame([], schema).write.insertInto(table, overwrite=True)
+    # Under dynamic overwrite, no rows would replace no partition.
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        spark.createDataFrame([], schema).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
 
 
 def drop_tables(spark: SparkSession, database: str = "default") -> None:
@@ -281,8 +294,3 @@ def warehouse_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return spark.createDataFrame(
         report, "table_name string, columns string, rows_loaded bigint, rows_after_truncate bigint"
     )
-
-
-def tables_exist(spark: SparkSession, warehouse_dir: str) -> dict[str, bool]:
-    """Which of the ten tables have a folder in the warehouse."""
-    return {n: path_exists(spark, table_location(warehouse_dir, n)) for n in wh.TABLE_NAMES}

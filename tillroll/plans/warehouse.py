@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import warehouse as wh
+from tillroll.session import set_aside
 from tillroll.sources.landed import catalog_rows, ticket_lines
 
 
@@ -60,9 +61,13 @@ def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.dim_date(ticket_lines(spark, data_dir))
 
 
-def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact: one row per (ticket key, ticket id) from its first landed row."""
-    return wh.fact_sales(ticket_lines(spark, data_dir))
+def sales_fact(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The sales fact: one row per (ticket key, ticket id) from its first landed row.
+
+    Rows with invalid dates go to the quarantine folder."""
+    tickets = ticket_lines(spark, data_dir)
+    set_aside(wh.quarantined_sales(tickets), "sales-fact", quarantine_dir)
+    return wh.fact_sales(tickets)
 
 
 def date_dim_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +86,10 @@ def staged_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select("source_file", "row_idx", *wh.product_stage_columns())
 
 
-def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales row's derived keys and date parts (valid dates only)."""
-    good, _ = wh.stage_sales(ticket_lines(spark, data_dir))
+def staged_sales(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every sales row's derived keys and date parts; rows with invalid dates go to the quarantine folder."""
+    good, bad = wh.stage_sales(ticket_lines(spark, data_dir))
+    set_aside(bad, "staged-sales", quarantine_dir)
     return good.select("source_file", "row_idx", *wh.sales_stage_columns())
 
 

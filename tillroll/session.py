@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins from
 # measured sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -58,6 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def set_aside(rejected: DataFrame, purpose: str, path: str | None = None) -> None:
+    """Write rejected rows to ``path``, or to a new folder in the shared scratch location."""
+    rejected.write.parquet(path or scratch_dir(rejected.sparkSession, f"{purpose}-quarantine"))
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"

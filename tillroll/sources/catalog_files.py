@@ -29,6 +29,7 @@ CATALOG_ROW_DDL = (
 
 SNAPSHOT_LABEL_PATTERN = r"(\d{2}[A-Za-z]{3}\d{4}_\d{4})\.csv$"
 UID_LENGTH = 72
+MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 
 def snapshot_label(source_file: Column | str) -> Column:
@@ -45,8 +46,14 @@ def snapshot_date(source_file: Column | str) -> Column:
 
 def run_label(ts: Column | str) -> Column:
     """A landing or run time as a snapshot label, e.g. ``31MAR2023_2120``."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.upper(F.date_format(c, "ddMMMyyyy_HHmm"))
+    day, minute = time_part(ts, 9, 2), F.concat(time_part(ts, 12, 2), time_part(ts, 15, 2))
+    month = F.element_at(F.array(*map(F.lit, MONTHS)), time_part(ts, 6, 2).cast("int"))
+    return F.concat(day, month, time_part(ts, 1, 4), F.lit("_"), minute)
+
+
+def time_part(ts: Column | str, start: int, length: int) -> Column:
+    """Characters of a time written ``yyyy-MM-dd HH:mm:ss``: its own, in no time zone."""
+    return F.substring((F.col(ts) if isinstance(ts, str) else ts).cast("string"), start, length)
 
 
 def channel_literal(channels: Column | str) -> Column:

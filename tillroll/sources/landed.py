@@ -41,18 +41,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A small landed file is one split, so all work before the first shuffle
-    would run in one task.  Large inputs already have many splits and pass
-    through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed table.  Parquet keeps the scan columnar, so later projections
     and filters are pruned and pushed into the scan."""
@@ -65,8 +53,8 @@ def catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales rows, the largest landed table (spread over the cores when small)."""
-    return spread(read_table(spark, data_dir, "ticket_lines"))
+    """Sales rows, the largest landed table."""
+    return read_table(spark, data_dir, "ticket_lines")
 
 
 def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import valid_date
+from tillroll.functions.parsing import is_json, valid_date
 from tillroll.sources.csv_files import write_csv
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -20,37 +20,36 @@ _NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "
 TAP_CSV_COLUMNS = ("user_id", "x_coordinate", "y_coordinate", "year", "month", "day")
 
 
-def _field(path: str):
-    return F.expr(f"variant_get(_v, '{path}')")
+TAP_FIELDS = "date variant, user_id variant, x_coordinate variant, y_coordinate variant"
 
 
-def _type_of(path: str):
-    return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
+def _type_of(field: str):
+    return F.schema_of_variant(f"_tap.{field}")
 
 
-def _number(path: str):
-    kind = _type_of(path)
+def _number(field: str):
+    kind = _type_of(field)
     is_number = F.lit(False)
     for p in _NUMBER_PREFIXES:
         is_number = is_number | kind.startswith(p)
-    return F.when(is_number, F.expr(f"try_variant_get(_v, '{path}', 'double')"))
+    return F.when(is_number, F.try_variant_get(f"_tap.{field}", "$", "double"))
 
 
 def parse_taps(taps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readable taps with year, month and day; quarantined lines)."""
-    doc = taps.withColumn("_v", F.try_parse_json("raw"))
-    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
-    date_text = F.when(_type_of("$.date") == "STRING", F.expr("variant_get(_v, '$.date', 'string')"))
+    doc = taps.withColumn("_tap", F.from_json("raw", TAP_FIELDS))
+    is_object = is_json("raw") & F.json_object_keys("raw").isNotNull()
+    date_text = F.when(_type_of("date") == "STRING", F.try_variant_get("_tap.date", "$", "string"))
     day = valid_date(date_text)
-    user = F.when(_type_of("$.user_id").isin(*_INTEGER_TYPES), F.expr("try_variant_get(_v, '$.user_id', 'bigint')"))
+    user = F.when(_type_of("user_id").isin(*_INTEGER_TYPES), F.try_variant_get("_tap.user_id", "$", "bigint"))
     checked = doc.withColumns({"_ok_obj": is_object, "_day": day, "_user": user})
     ok = F.col("_ok_obj") & F.col("_day").isNotNull() & F.col("_user").isNotNull()
     good = checked.where(ok).select(
         "source_file",
         "line_no",
         F.col("_user").alias("user_id"),
-        _number("$.x_coordinate").alias("x_coordinate"),
-        _number("$.y_coordinate").alias("y_coordinate"),
+        _number("x_coordinate").alias("x_coordinate"),
+        _number("y_coordinate").alias("y_coordinate"),
         F.year("_day").alias("year"),
         F.month("_day").alias("month"),
         F.dayofmonth("_day").alias("day"),
