@@ -4,11 +4,15 @@ result does not depend on partitioning."""
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tillroll.operators.generate import catalog_calendar, generate_sales
+from tillroll.plans.generate import generate_daily_sales
+from tillroll.sources.sales_files import folder_date, read_sales_files
 
 
 def made_up_catalog(spark, n=2000):
@@ -51,3 +55,31 @@ def test_calendar_bounds(spark):
     cat = made_up_catalog(spark, 3)
     assert catalog_calendar(cat, dt.date(2023, 1, 1), dt.date(2023, 1, 3)).count() == 9
     assert catalog_calendar(cat, dt.date(2023, 1, 3), dt.date(2023, 1, 1)).count() == 0
+
+
+def test_day_files_read_back_and_are_replaced_one_day_at_a_time(spark, tiny):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, last = dt.date(2023, 1, 31), dt.date(2023, 2, 2)
+
+    def landed():
+        rows = read_sales_files(spark, root).withColumn("folder", folder_date("source_file").cast("string")).collect()
+        assert all(r.folder == r.sale_date for r in rows)
+        for day in {r.folder for r in rows}:
+            indexes = sorted(r.row_idx for r in rows if r.folder == day)
+            assert indexes == list(range(len(indexes)))
+        return sorted((r.ticket_id, r.uid, r.currency, r.sales, r.quantity, r.sale_date) for r in rows)
+
+    def expected(tickets):
+        return sorted((r.ticket_id, r.uid, r.currency, float(r.sales), r.quantity, str(r.date)) for r in tickets.collect())
+
+    before = expected(generate_daily_sales(spark, tiny, first, last, output_dir=root))
+    assert before and landed() == before
+
+    again = expected(generate_daily_sales(spark, tiny, last, last, seed=1, output_dir=root))
+    kept = [row for row in before if row[-1] != str(last)]
+    assert landed() == sorted(kept + again) != before
+
+    generate_daily_sales(spark, tiny, last, last, min_sales=0, max_sales=0, output_dir=root)
+    assert landed() == kept
+    (header,) = Path(root, "2023/02/02").glob("*.csv")
+    assert header.read_text() == "row_idx,ticket_id,uid,currency,sales,quantity,date\n"

@@ -22,7 +22,9 @@ and white space kept; script and style contents are not text.  An unclosed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import first_rows
@@ -157,14 +159,14 @@ def _details_batches(description_class: str, rating_class: str):
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Per URL the latest fetch (ties broken by the greater page id)."""
-    return first_rows(
-        pages,
-        ["url"],
-        order=["fetched_at", "page_id"],
-        columns=["url", "page_id", "fetched_at", "status", "html"],
-        latest=True,
-    )
+    """Per URL the latest fetch (ties broken by the greater page id).
+
+    The fetch is chosen without the HTML, which never enters an aggregate.  A
+    fetch that was landed twice comes back twice."""
+    keys = ["url", "fetched_at", "page_id"]
+    chosen = first_rows(pages, ["url"], order=keys[1:], columns=keys, latest=True).toDF(*(f"_{k}" for k in keys))
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    return pages.join(chosen, same, "left_semi").select(*keys, "status", "html")
 
 
 def extract_page_details(
@@ -173,8 +175,8 @@ def extract_page_details(
     rating_class: str = RATING_P_CLASS,
 ) -> DataFrame:
     """One row per URL: its latest fetch and the description and rating found there."""
-    latest = latest_pages(pages)
-    return latest.mapInPandas(_details_batches(description_class, rating_class), DETAILS_SCHEMA)
+    details = latest_pages(pages).mapInPandas(_details_batches(description_class, rating_class), DETAILS_SCHEMA)
+    return first_rows(details, ["url"], order=["short_description", "rating"], latest=True)
 
 
 def enrich(rows: DataFrame, pages: DataFrame, url_col: str = "prod_url") -> DataFrame:

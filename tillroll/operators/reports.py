@@ -37,11 +37,15 @@ def join_sales_colour(tables: Tables) -> DataFrame:
 
 
 def join_sales_product(tables: Tables) -> DataFrame:
-    """Every fact row with its parent product and the product's category key."""
+    """Every fact row with its parent product and the product's category key.
+
+    Colours meet their products first, so the fact is joined, and shuffled, once."""
+    fact = tables["sales_fact"]
+    colour = tables["color_dim"].select(F.col("id").alias("_cid"), F.col("product").alias("parent"))
     product = tables["product_dim"].select(F.col("id").alias("_pid"), "category")
-    with_parent = join_sales_colour(tables)
-    return with_parent.join(product, with_parent["parent"] == product["_pid"], "left").select(
-        "id", "ticket_id", "parent", "category", "sales"
+    linked = colour.join(product, colour["parent"] == product["_pid"], "left")
+    return fact.join(linked, fact["product"] == linked["_cid"], "left").select(
+        fact["id"], "ticket_id", "parent", "category", "sales"
     )
 
 

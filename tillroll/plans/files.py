@@ -70,9 +70,7 @@ def write_catalog_by_category(spark: SparkSession, data_dir: str, output_dir: st
     return back.groupBy("source_file", "category").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_daily_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_day: int = 1
-) -> DataFrame:
+def write_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sales rows into one folder per sale day (replacing only those days);
     returns each day's row count read back from its folder."""
     output_dir = output_dir or scratch_dir(spark, "daily-sales")
@@ -80,8 +78,7 @@ def write_daily_sales(
     good = rows.withColumn("_day", valid_date("sale_date")).where(F.col("_day").isNotNull())
     bad = rows.where(valid_date("sale_date").isNull())
     bad.write.mode("overwrite").parquet(f"{output_dir}/_quarantine")
-    sf.write_daily(good.drop("_day").withColumn("sale_date", valid_date("sale_date")), f"{output_dir}/days",
-                   files_per_day=files_per_day)
+    sf.write_daily(good.drop("_day").withColumn("sale_date", valid_date("sale_date")), f"{output_dir}/days")
     back = spark.read.schema(
         "source_file string, row_idx bigint, ticket_id bigint, uid string, currency string, "
         "sales double, quantity int, sale_date date"

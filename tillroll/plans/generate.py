@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import generate as gen
 from tillroll.operators import reports
 from tillroll.plans.catalog import crawl_catalog_snapshot
 from tillroll.plans.load import load_warehouse_tables, read_tables
-from tillroll.session import checkpoint_root, scratch_dir
+from tillroll.session import scratch_dir
 from tillroll.sources import catalog_files as cf
 from tillroll.sources import sales_files as sf
 from tillroll.sources.landed import catalog_rows
@@ -28,8 +29,14 @@ def catalog_calendar(
     return gen.catalog_calendar(uids, first_day, last_day).select("uid", "day")
 
 
-def _write_sales_days(tickets: DataFrame, output_dir: str, files_per_day: int = 1) -> None:
-    sf.write_daily(tickets, output_dir, date_col="date", files_per_day=files_per_day)
+def _written_sales(tickets: DataFrame, output_dir: str, first_day: dt.date, last_day: dt.date, files_per_day: int = 1) -> DataFrame:
+    """``tickets``, stored by day and written as one sales file a day."""
+    spark = tickets.sparkSession
+    stage = scratch_dir(spark, "tickets-by-day")
+    tickets.hint("rebalance", F.col("date")).write.partitionBy("date").parquet(stage)
+    stored = spark.read.schema(tickets.schema).parquet(stage)
+    sf.write_day_files(stored, output_dir, first_day, last_day, files_per_day)
+    return stored
 
 
 def generate_daily_sales(
@@ -44,14 +51,12 @@ def generate_daily_sales(
     output_dir: str | None = None,
     files_per_day: int = 1,
 ) -> DataFrame:
-    """Tickets from the first catalog row per uid, written one folder per day
-    (a rewrite replaces only the written days).  Returns the tickets."""
-    checkpoint_root(spark)
+    """Tickets from the first catalog row per uid, written as one file per day
+    (a rewrite replaces only the days of its range).  Returns the tickets."""
     output_dir = output_dir or scratch_dir(spark, "generated-sales")
     source = gen.first_catalog_rows(catalog_rows(spark, data_dir))
-    tickets = gen.generate_sales(source, first_day, last_day, min_sales, max_sales, chance, seed).checkpoint()
-    _write_sales_days(tickets, output_dir, files_per_day)
-    return tickets
+    tickets = gen.generate_sales(source, first_day, last_day, min_sales, max_sales, chance, seed)
+    return _written_sales(tickets, output_dir, first_day, last_day, files_per_day)
 
 
 def crawl_and_generate_sales(
@@ -72,31 +77,14 @@ def crawl_and_generate_sales(
     snapshot = crawl_catalog_snapshot(spark, data_dir, output_dir=f"{output_dir}/catalog", run_time=run_time)
     tickets = gen.generate_sales(
         snapshot.select("uid", "currency", "current_price"), first_day, last_day, min_sales, max_sales, chance, seed
-    ).checkpoint()
-    _write_sales_days(tickets, f"{output_dir}/sales")
-    return tickets
+    )
+    return _written_sales(tickets, f"{output_dir}/sales", first_day, last_day)
 
 
 def _landed_catalog_from_csv(spark: SparkSession, root: str) -> DataFrame:
     return cf.read_snapshots(spark, root).drop("snapshot")
 
 
-def _landed_sales_from_csv(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.schema(
-        "ticket_id bigint, uid string, currency string, sales double, quantity int, date date, row_idx bigint"
-    ).options(header="true", escape='"', recursiveFileLookup="true", pathGlobFilter="*.csv").csv(root)
-    return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        "row_idx",
-        "ticket_id",
-        "uid",
-        "currency",
-        "sales",
-        "quantity",
-        F.date_format("date", "yyyy-MM-dd").alias("sale_date"),
-    )
-
-
 def crawl_to_reports(
     spark: SparkSession,
     data_dir: str,
@@ -115,39 +103,35 @@ def crawl_to_reports(
     output_dir = output_dir or scratch_dir(spark, "full-flow")
     snapshot = crawl_catalog_snapshot(spark, data_dir, output_dir=f"{output_dir}/catalog", run_time=run_time)
     tickets = gen.generate_sales(snapshot.select("uid", "currency", "current_price"), first_day, last_day, seed=seed)
-    # Index each day's file in a stable order, as the landed files carry one.
-    indexed = tickets.orderBy("date", "uid", "ticket_id").withColumn("row_idx", F.monotonically_increasing_id())
-    _write_sales_days(indexed, f"{output_dir}/sales")
+    _written_sales(tickets, f"{output_dir}/sales", first_day, last_day)
     catalog = _landed_catalog_from_csv(spark, f"{output_dir}/catalog/snapshots")
-    sales = _landed_sales_from_csv(spark, f"{output_dir}/sales")
+    sales = sf.read_sales_files(spark, f"{output_dir}/sales")
     warehouse_dir = f"{output_dir}/warehouse"
     load_warehouse_tables(spark, catalog, sales, warehouse_dir)
     return five_reports(read_tables(spark, warehouse_dir))
 
 
 def five_reports(tables) -> DataFrame:
-    """The five ranking reports stacked into one long table."""
-    def numbered(df: DataFrame, report: str, key, name, subtitle, total) -> DataFrame:
-        return df.select(
-            F.lit(report).alias("report"),
-            key.cast("string").alias("key"),
-            name.cast("string").alias("name"),
-            subtitle.cast("string").alias("subtitle"),
-            total.cast("decimal(28,2)").alias("total"),
-        )
-
+    """The five ranking reports stacked into one long table.
+
+    ``position`` counts from 1 within a report; within a category it is the
+    product's rank there, which ties share."""
+    def numbered(df: DataFrame, report: str, key: str | None, name: str | None, subtitle: str | None, total: str, ascending: bool = False) -> DataFrame:
+        texts = {"key": key, "name": name, "subtitle": subtitle}
+        rows = df.select("*", F.lit(report).alias("report"), *(F.col(c).cast("string").alias(f"_{t}") if c else F.lit(None).cast("string").alias(f"_{t}") for t, c in texts.items()))
+        if "category_rank" in df.columns:
+            position = F.col("category_rank")
+        else:  # a report of a few rows
+            first = F.col(total).asc_nulls_last() if ascending else F.col(total).desc_nulls_last()
+            position = F.row_number().over(Window.partitionBy("report").orderBy(first, *(F.col(f"_{t}").asc_nulls_last() for t in texts)))
+        return rows.select("report", position.alias("position"), *(F.col(f"_{t}").alias(t) for t in texts), F.col(total).cast("decimal(28,2)").alias("total"))
+
+    per_category = reports.top_products_per_category(tables).withColumn("both_ids", F.concat_ws("|", F.col("category_id").cast("string"), F.col("product_id")))
     parts = [
-        numbered(reports.top_products(tables), "top_products", F.col("product"), F.col("title"), F.lit(None), F.col("total_sales")),
-        numbered(reports.top_categories(tables), "top_categories", F.col("category"), F.lit(None), F.lit(None), F.col("sum_category_sales")),
-        numbered(reports.bottom_categories(tables), "bottom_categories", F.col("category"), F.lit(None), F.lit(None), F.col("sum_category_sales")),
-        numbered(reports.top_titles(tables), "top_titles", F.lit(None), F.col("title"), F.col("subtitle"), F.col("sum_product_sales")),
-        numbered(
-            reports.top_products_per_category(tables), "top_products_per_category",
-            F.concat_ws("|", F.col("category_id").cast("string"), F.col("product_id")),
-            F.col("product_name"), F.col("category_name"), F.col("total_sales"),
-        ),
+        numbered(reports.top_products(tables), "top_products", "product", "title", None, "total_sales"),
+        numbered(reports.top_categories(tables), "top_categories", "category", None, None, "sum_category_sales"),
+        numbered(reports.bottom_categories(tables), "bottom_categories", "category", None, None, "sum_category_sales", ascending=True),
+        numbered(reports.top_titles(tables), "top_titles", None, "title", "subtitle", "sum_product_sales"),
+        numbered(per_category, "top_products_per_category", "both_ids", "product_name", "category_name", "total_sales"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
