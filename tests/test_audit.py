@@ -43,6 +43,8 @@ def test_audit_columns_brute_force(spark, odd):
     for col, table in (("currency", "currency_dim"), ("product_type", "product_type_dim"), ("label", "label_dim")):
         nulls = int(cat[col].isna().sum())
         assert got.get((table, "id", "not_null"), 0) == nulls
+        text = "acronym" if col == "currency" else "name"
+        assert got.get((table, text, "not_null"), 0) == nulls
     too_long = sum(1 for v in cat["currency"] if len(clean(v)) > 3)
     assert got.get(("currency_dim", "acronym", "too_long"), 0) == too_long
     short_long = sum(1 for v in cat["short_id"] if len(clean(v)) > 12)

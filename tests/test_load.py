@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse as wh
@@ -34,6 +36,19 @@ def test_load_equals_build_and_rerun_adds_nothing(spark, tiny):
     assert again == counts
 
 
+def test_csv_folders_load_like_the_landed_tables(spark, tiny):
+    root = fresh_dir()
+    for table in ("catalog_rows", "ticket_lines"):
+        source = f"'{tiny}/{table}.parquet'"
+        for (file,) in duckdb.sql(f"SELECT DISTINCT source_file FROM {source}").fetchall():
+            Path(root, file).parent.mkdir(parents=True, exist_ok=True)
+            duckdb.sql(f"COPY (SELECT * EXCLUDE source_file FROM {source} WHERE source_file = '{file}') TO '{root}/{file}' (HEADER)")
+    load.load_warehouse_files(spark, f"{root}/products", f"{root}/sales", f"{root}/warehouse")
+    built = landed_tables(spark, tiny)
+    for name in wh.TABLE_NAMES:
+        assert rows(load.read_table(spark, f"{root}/warehouse", name)) == rows(built[name]), name
+
+
 def test_batches_end_like_one_load(spark, tiny):
     cat, tix = catalog_rows(spark, tiny), ticket_lines(spark, tiny)
     files = sorted(r[0] for r in tix.select("source_file").distinct().collect())

@@ -92,19 +92,19 @@ def _catalog_candidates() -> dict[str, list[tuple[str, object, bool, int | None]
     return {
         "currency_dim": [
             ("id", surrogate_key("currency"), True, None),
-            ("acronym", clean("currency"), True, 3),
+            ("acronym", F.col("currency"), True, 3),
         ],
         "product_type_dim": [
             ("id", surrogate_key("product_type"), True, None),
-            ("name", clean("product_type"), True, 50),
+            ("name", F.col("product_type"), True, 50),
         ],
         "category_dim": [
             ("id", concat_key("category", "product_type"), True, None),
-            ("name", clean("category"), True, 50),
+            ("name", F.col("category"), True, 50),
         ],
         "label_dim": [
             ("id", surrogate_key("label"), True, None),
-            ("name", clean("label"), True, 50),
+            ("name", F.col("label"), True, 50),
         ],
         "product_dim": [
             ("id", F.col("cloud_prod_id"), True, 36),
@@ -123,11 +123,11 @@ def _member_candidates() -> dict[str, list[tuple[str, object, bool, int | None]]
     return {
         "channel_dim": [
             ("id", surrogate_key("member"), True, None),
-            ("name", clean("member"), True, 50),
+            ("name", F.col("member"), True, 50),
         ],
         "product_channel_dim": [
             ("channel", surrogate_key("member"), True, None),
-            ("product", clean("cloud_prod_id"), True, 36),
+            ("product", F.col("cloud_prod_id"), True, 36),
         ],
     }
 
@@ -169,8 +169,8 @@ def _violations(rows: DataFrame, specs: dict) -> list[DataFrame]:
 
 def audit_columns(catalog: DataFrame, tickets: DataFrame) -> DataFrame:
     """Violations among the rows each builder projects, before dedup and
-    before rows with null keys are skipped.  Lengths are counted after
-    cleaning."""
+    before rows with null keys are skipped.  Nulls are counted as landed,
+    lengths after cleaning, which turns nulls into empty text."""
     members = catalog.select("cloud_prod_id", F.explode(parse_channels("channel")).alias("member"))
     found = (
         _violations(catalog, _catalog_candidates())

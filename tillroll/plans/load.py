@@ -27,8 +27,9 @@ from tillroll.functions.parsing import valid_date
 from tillroll.operators import warehouse as wh
 from tillroll.operators.merge import ensure_table, merge_into, path_exists, read_target
 from tillroll.session import scratch_dir
+from tillroll.sources.catalog_files import read_catalog_files
 from tillroll.sources.landed import catalog_rows, ticket_lines
-from tillroll.sources.sales_files import folder_date
+from tillroll.sources.sales_files import folder_date, read_sales_files
 
 COUNT_SCHEMA = "table_name string, row_count bigint"
 
@@ -110,6 +111,11 @@ def load_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return load_warehouse_tables(spark, catalog_rows(spark, data_dir), ticket_lines(spark, data_dir), warehouse_dir)
 
 
+def load_warehouse_files(spark: SparkSession, catalog_dir: str, sales_dir: str, warehouse_dir: str) -> DataFrame:
+    """Load the CSV files that shops land, in all folders below the two given; returns the ten row counts."""
+    return load_warehouse_tables(spark, read_catalog_files(spark, catalog_dir), read_sales_files(spark, sales_dir), warehouse_dir)
+
+
 def resume_load(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
     """Finish a stopped load: every table ends as one uninterrupted load leaves
     it.  Tables already complete are left unchanged."""

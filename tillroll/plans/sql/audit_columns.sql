@@ -3,25 +3,25 @@ WITH members AS (SELECT cloud_prod_id, unnest((CASE WHEN regexp_full_match(chann
 SELECT * FROM (
 SELECT 'currency_dim' AS table_name, 'id' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (CAST(CAST(CAST(('0x' || substr(md5(CAST(currency AS VARCHAR)), 1, 10)) AS BIGINT) AS HUGEINT) * 1099511627776 + CAST(('0x' || substr(md5(CAST(currency AS VARCHAR)), 11, 10)) AS BIGINT) AS DECIMAL(38,0))) IS NULL) AS rows FROM catalog_rows
 UNION ALL
-SELECT 'currency_dim' AS table_name, 'acronym' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (replace(replace(coalesce(currency, ''), '''', ''), '"', '')) IS NULL) AS rows FROM catalog_rows
+SELECT 'currency_dim' AS table_name, 'acronym' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (currency) IS NULL) AS rows FROM catalog_rows
 UNION ALL
 SELECT 'currency_dim', 'acronym', 'too_long', count(*) FILTER (WHERE length(replace(replace(coalesce(replace(replace(coalesce(currency, ''), '''', ''), '"', ''), ''), '''', ''), '"', '')) > 3) FROM catalog_rows
 UNION ALL
 SELECT 'product_type_dim' AS table_name, 'id' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (CAST(CAST(CAST(('0x' || substr(md5(CAST(product_type AS VARCHAR)), 1, 10)) AS BIGINT) AS HUGEINT) * 1099511627776 + CAST(('0x' || substr(md5(CAST(product_type AS VARCHAR)), 11, 10)) AS BIGINT) AS DECIMAL(38,0))) IS NULL) AS rows FROM catalog_rows
 UNION ALL
-SELECT 'product_type_dim' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (replace(replace(coalesce(product_type, ''), '''', ''), '"', '')) IS NULL) AS rows FROM catalog_rows
+SELECT 'product_type_dim' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (product_type) IS NULL) AS rows FROM catalog_rows
 UNION ALL
 SELECT 'product_type_dim', 'name', 'too_long', count(*) FILTER (WHERE length(replace(replace(coalesce(replace(replace(coalesce(product_type, ''), '''', ''), '"', ''), ''), '''', ''), '"', '')) > 50) FROM catalog_rows
 UNION ALL
 SELECT 'category_dim' AS table_name, 'id' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (CAST(CAST(CAST(('0x' || substr(md5(CAST(category || product_type AS VARCHAR)), 1, 10)) AS BIGINT) AS HUGEINT) * 1099511627776 + CAST(('0x' || substr(md5(CAST(category || product_type AS VARCHAR)), 11, 10)) AS BIGINT) AS DECIMAL(38,0))) IS NULL) AS rows FROM catalog_rows
 UNION ALL
-SELECT 'category_dim' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (replace(replace(coalesce(category, ''), '''', ''), '"', '')) IS NULL) AS rows FROM catalog_rows
+SELECT 'category_dim' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (category) IS NULL) AS rows FROM catalog_rows
 UNION ALL
 SELECT 'category_dim', 'name', 'too_long', count(*) FILTER (WHERE length(replace(replace(coalesce(replace(replace(coalesce(category, ''), '''', ''), '"', ''), ''), '''', ''), '"', '')) > 50) FROM catalog_rows
 UNION ALL
 SELECT 'label_dim' AS table_name, 'id' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (CAST(CAST(CAST(('0x' || substr(md5(CAST(label AS VARCHAR)), 1, 10)) AS BIGINT) AS HUGEINT) * 1099511627776 + CAST(('0x' || substr(md5(CAST(label AS VARCHAR)), 11, 10)) AS BIGINT) AS DECIMAL(38,0))) IS NULL) AS rows FROM catalog_rows
 UNION ALL
-SELECT 'label_dim' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (replace(replace(coalesce(label, ''), '''', ''), '"', '')) IS NULL) AS rows FROM catalog_rows
+SELECT 'label_dim' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (label) IS NULL) AS rows FROM catalog_rows
 UNION ALL
 SELECT 'label_dim', 'name', 'too_long', count(*) FILTER (WHERE length(replace(replace(coalesce(replace(replace(coalesce(label, ''), '''', ''), '"', ''), ''), '''', ''), '"', '')) > 50) FROM catalog_rows
 UNION ALL
@@ -49,13 +49,13 @@ SELECT 'color_dim', 'product', 'too_long', count(*) FILTER (WHERE length(replace
 UNION ALL
 SELECT 'channel_dim' AS table_name, 'id' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (CAST(CAST(CAST(('0x' || substr(md5(CAST(member AS VARCHAR)), 1, 10)) AS BIGINT) AS HUGEINT) * 1099511627776 + CAST(('0x' || substr(md5(CAST(member AS VARCHAR)), 11, 10)) AS BIGINT) AS DECIMAL(38,0))) IS NULL) AS rows FROM members
 UNION ALL
-SELECT 'channel_dim' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (replace(replace(coalesce(member, ''), '''', ''), '"', '')) IS NULL) AS rows FROM members
+SELECT 'channel_dim' AS table_name, 'name' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (member) IS NULL) AS rows FROM members
 UNION ALL
 SELECT 'channel_dim', 'name', 'too_long', count(*) FILTER (WHERE length(replace(replace(coalesce(replace(replace(coalesce(member, ''), '''', ''), '"', ''), ''), '''', ''), '"', '')) > 50) FROM members
 UNION ALL
 SELECT 'product_channel_dim' AS table_name, 'channel' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (CAST(CAST(CAST(('0x' || substr(md5(CAST(member AS VARCHAR)), 1, 10)) AS BIGINT) AS HUGEINT) * 1099511627776 + CAST(('0x' || substr(md5(CAST(member AS VARCHAR)), 11, 10)) AS BIGINT) AS DECIMAL(38,0))) IS NULL) AS rows FROM members
 UNION ALL
-SELECT 'product_channel_dim' AS table_name, 'product' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (replace(replace(coalesce(cloud_prod_id, ''), '''', ''), '"', '')) IS NULL) AS rows FROM members
+SELECT 'product_channel_dim' AS table_name, 'product' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE (cloud_prod_id) IS NULL) AS rows FROM members
 UNION ALL
 SELECT 'product_channel_dim', 'product', 'too_long', count(*) FILTER (WHERE length(replace(replace(coalesce(replace(replace(coalesce(cloud_prod_id, ''), '''', ''), '"', ''), ''), '''', ''), '"', '')) > 36) FROM members
 UNION ALL

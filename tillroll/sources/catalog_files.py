@@ -94,6 +94,12 @@ def typed_catalog(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def read_catalog_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed catalog CSV below ``root``, with ``source_file`` set to each file's path."""
+    df = read_csv(spark, root, CATALOG_ROW_DDL.removeprefix("source_file string, "), recursiveFileLookup="true", pathGlobFilter="*.csv")
+    return df.select(F.col("_metadata.file_path").alias("source_file"), *df.columns)
+
+
 def write_snapshots(rows: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """Catalog rows as CSV under ``snapshot=<label>`` folders."""
     labelled = rows.withColumn("snapshot", snapshot_label("source_file"))
