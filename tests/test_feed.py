@@ -122,6 +122,10 @@ def test_catalog_counts_law(spark, folder):
     snapshot = catalog.crawl_catalog_snapshot(spark, folder)
     assert snapshot.count() == counts.distinct_uids
     assert snapshot.select("uid").distinct().count() == counts.distinct_uids
+    plain = catalog.crawl_catalog_snapshot(spark, folder, with_details=False)
+    details = ["short_description", "rating"]
+    assert plain.where("short_description IS NOT NULL OR rating IS NOT NULL").isEmpty()
+    assert plain.columns == snapshot.columns and plain.drop(*details).exceptAll(snapshot.drop(*details)).isEmpty()
 
 
 def test_single_category(spark, folder):

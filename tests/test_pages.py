@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tillroll.operators.pages import extract_page_details, make_page_parser
+from tillroll.operators.pages import enrich, extract_page_details, make_page_parser
 
 parse = make_page_parser()
 
@@ -62,3 +62,16 @@ def test_latest_fetch_per_url_and_status(spark):
     df = spark.createDataFrame(rows, "page_id bigint, url string, fetched_at timestamp_ntz, status int, html string")
     got = {r.url: (r.page_id, r.short_description) for r in extract_page_details(df).collect()}
     assert got == {"u1": (2, "new"), "u2": (3, None), "u3": (4, None)}
+
+
+def test_rows_get_the_details_of_their_page(spark):
+    # Made-up pages; the latest fetch of u1 was landed twice.
+    page = '<div class="description-preview"><p>{}</p></div><p class="d-sm-ib pl4-sm">4.5 stars</p>'
+    t0, t1 = dt.datetime(2023, 3, 1), dt.datetime(2023, 3, 2)
+    pages = spark.createDataFrame(
+        [(1, "u1", t0, 200, page.format("old")), (2, "u1", t1, 200, page.format("new")), (2, "u1", t1, 200, page.format("new")), (3, "u2", t0, 500, "")],
+        "page_id bigint, url string, fetched_at timestamp_ntz, status int, html string",
+    )
+    rows = spark.createDataFrame([(1, "u1"), (2, "u1"), (3, "u2"), (4, "u9"), (5, None)], "n int, prod_url string")
+    got = sorted((r.n, r.page_description, r.page_rating) for r in enrich(rows, pages).collect())
+    assert got == [(1, "new", "4.5"), (2, "new", "4.5"), (3, None, None), (4, None, None), (5, None, None)]

@@ -240,17 +240,20 @@ def dedup_catalog(rows: DataFrame, columns: list[str] | None = None) -> DataFram
 def crawl_catalog(
     feed: DataFrame,
     terms: DataFrame,
-    pages: DataFrame,
+    pages: DataFrame | None,
     product_type: str = DEFAULT_PRODUCT_TYPE,
     max_pages: int | None = None,
     single_category: str | None = None,
     base: str = BASE_URL,
 ) -> tuple[DataFrame, DataFrame]:
     """The catalog snapshot (one row per uid, 44 columns) and the quarantine of
-    unreadable feed pages."""
+    unreadable feed pages.  Without ``pages``, descriptions and ratings are null."""
     items, bad = selected_items(feed, terms, max_pages, single_category)
     rows = flatten(filter_product_type(items, product_type), base)
     kept = dedup_catalog(rows)
+    if pages is None:
+        details = {"short_description": F.lit(None).cast("string"), "rating": F.lit(None).cast("string")}
+        return kept.withColumns(details).select(*SNAPSHOT_COLUMNS), bad
     enriched = enrich(kept, pages, "prod_url").withColumnsRenamed(
         {"page_description": "short_description", "page_rating": "rating"}
     )

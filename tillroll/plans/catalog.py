@@ -132,6 +132,7 @@ def crawl_catalog_snapshot(
     product_type: str = cat.DEFAULT_PRODUCT_TYPE,
     max_pages: int | None = None,
     single_category: str | None = None,
+    with_details: bool = True,
 ) -> DataFrame:
     """Crawl landed pages into a catalog snapshot and write it.
 
@@ -139,13 +140,14 @@ def crawl_catalog_snapshot(
     ``<output>/snapshot=<LABEL>/`` (CSV with a header) and
     ``<output>/by_category/`` (the snapshot split by category).  Returns the
     snapshot rows, checkpointed so the writes and the result share one
-    computation.
+    computation.  ``with_details=False`` skips the product pages, and leaves
+    descriptions and ratings null.
     """
     output_dir = output_dir or scratch_dir(spark, "crawl")
     snapshot, bad = cat.crawl_catalog(
         feed_pages(spark, data_dir),
         search_terms(spark, data_dir),
-        product_pages(spark, data_dir),
+        product_pages(spark, data_dir) if with_details else None,
         product_type=product_type,
         max_pages=max_pages,
         single_category=single_category,
