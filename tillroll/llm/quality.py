@@ -1,9 +1,11 @@
 """Quality rules: simple counts, and how far a text strays from its language.
 
-Every language gets two references, averaged over all its documents: how often
-each class of characters occurs, and how often each common word does.  A
-document is compared with its language's references by Jensen-Shannon distance
-(0: equal, 1: nothing in common).  Text in capitals, symbol noise and lists of
+Every language gets two references: how often each class of characters occurs in
+its ordinary texts, and how often each common word does.  Texts that fail the
+simple rules don't count for them, copies count once, and of the rest only the
+half nearest to the median does, so that no group of similar texts can shift
+them.  A document is compared with its language's references by Jensen-Shannon
+distance (0: equal, 1: nothing in common).  Text in capitals, symbol noise and lists of
 names or links are far from ordinary prose in at least one of the two.  Short
 texts stray by chance, so each distance counts only from a minimum length on.
 """
@@ -59,6 +61,9 @@ MIN_CHARACTERS = 200
 MAX_WORD_DISTANCE = 0.25
 MIN_COMPARED_WORDS = 50
 
+MIN_REFERENCE_TEXTS = 20
+
+MILLION = 1_000_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -90,11 +95,15 @@ def repeated_words(words: list[bytes]) -> int:
 def text_features(docs: DataFrame) -> DataFrame:
     """(doc_id, lang, the counts, characters, words) for every row of ``docs``.
 
-    ``characters`` counts each class of CHARACTER_CLASSES; ``words`` counts
-    the common words of each frequency, then all others."""
+    ``characters`` has the share of each class of CHARACTER_CLASSES; ``words``
+    that of the common words of each frequency, then of all others.  Shares are
+    whole parts per million, so they add up alike in any order."""
     ranked = [(n // WORDS_PER_BIN, word.encode()) for line in COMMON_WORDS for n, word in enumerate(line.split())]
     common = {word: rank for rank, word in sorted(ranked, reverse=True)}
 
+    def shares(histogram: np.ndarray) -> list[int]:
+        return np.rint(histogram * (MILLION / max(1, histogram.sum()))).astype(np.int64).tolist()
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         other = max(common.values()) + 1
         start = np.array([byte & 0xC0 != 0x80 for byte in range(256)])
@@ -110,8 +119,8 @@ def text_features(docs: DataFrame) -> DataFrame:
                         len(words), int(seen[start].sum() - seen[spaces].sum()), int(seen[symbols].sum()),
                         len(lines) - len(set(lines)), repeated_words(words),
                     ))
-                    characters.append((classes @ seen).tolist())
-                    used.append(np.bincount([common.get(w, other) for w in text.lower().split()], minlength=other + 1).tolist())
+                    characters.append(shares(classes @ seen))
+                    used.append(shares(np.bincount([common.get(w, other) for w in text.lower().split()], minlength=other + 1)))
                 columns = [pa.array(column, pa.int64()) for column in zip(*counts)]
                 arrays = [pa.array(column, pa.list_(pa.int64())) for column in (characters, used)]
                 yield pa.RecordBatch.from_arrays(
@@ -123,56 +132,84 @@ def text_features(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "lang", "text").mapInArrow(rows, schema)
 
 
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda x, y: x + y)
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
 
+def jensen_shannon(a: Column, b: Column) -> Column:
+    """The Jensen-Shannon distance of two histograms in parts per million, from 0 to 1."""
 
-def language_reference(features: DataFrame, histogram: str) -> DataFrame:
-    """(lang, reference): the mean histogram of a language's documents.
+    def part(x: Column, both: Column) -> Column:
+        return F.when(x > 0, x * F.log2(2 * x / both)).otherwise(0.0)
 
-    Each document weighs the same, however long: its counts become parts per
-    million first, which are whole numbers and so add up alike in any order."""
-    million = F.round(F.col("n") * F.lit(1_000_000) / F.col("total")).cast("long")
-    bins = features.select("lang", _total(F.col(histogram)).alias("total"), F.posexplode(histogram).alias("bin", "n")).where("total > 0")
-    summed = bins.groupBy("lang", "bin").agg(F.sum(million).alias("n"))
-    ordered = summed.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("bin", "n"))).alias("bins"))
-    return ordered.select("lang", F.transform("bins", lambda b: b["n"]).alias("reference"))
+    parts = F.zip_with(a, b, lambda x, y: part(x, x + y) + part(y, x + y))
+    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda x, y: x + y) / (2 * MILLION)))
 
 
-def jensen_shannon(a: Column, b: Column) -> Column:
-    """The Jensen-Shannon distance of two histograms, from 0 to 1; null if either is empty."""
+def _medians(values: DataFrame, *keys: str) -> DataFrame:
+    """(keys, n): the median ``n`` of each group; equal numbers are counted first, so no task holds a whole group."""
+    counted = values.groupBy(*keys, "n").agg(F.count("*").alias("times"))
+    return counted.groupBy(*keys).agg(F.percentile("n", F.lit(0.5), F.col("times")).alias("n"))
 
-    total_a, total_b = F.nullif(_total(a), F.lit(0)), F.nullif(_total(b), F.lit(0))
 
-    def part(x: Column, mean: Column) -> Column:
-        return F.when(x > 0, x * F.log2(x / mean)).otherwise(0.0)
+def _histograms(bins: DataFrame, name: str) -> DataFrame:
+    """(_lang, name): the rows (lang, bin, n) of each language as one array."""
+    ordered = bins.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("bin", "n"))).alias("bins"))
+    return F.broadcast(ordered.select(F.col("lang").alias("_lang"), F.transform("bins", lambda b: b["n"]).alias(name)))
 
-    shares = F.zip_with(
-        F.transform(a, lambda x: x / total_a), F.transform(b, lambda x: x / total_b),
-        lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2),
-    )
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(shares, F.lit(0.0), lambda x, y: x + y) / 2))
+
+def language_reference(texts: DataFrame, histogram: str) -> DataFrame:
+    """(_lang, reference): the mean histogram of the half of a language's ``texts`` nearest to their median.
+
+    Each text weighs the same, however long."""
+    same_language = F.col("lang").eqNullSafe(F.col("_lang"))
+    bins = texts.select("lang", F.posexplode(histogram).alias("bin", "n"))
+    # The median needs no more than four digits, which bounds how many numbers are counted.
+    middle = _histograms(_medians(bins.withColumn("n", F.round(F.col("n"), -2)), "lang", "bin"), "middle")
+    distance = F.round(1000 * jensen_shannon(F.col(histogram), F.col("middle"))).cast("long")
+    placed = texts.join(middle, same_language).select("lang", histogram, distance.alias("n"))
+    limits = F.broadcast(_medians(placed, "lang").select(F.col("lang").alias("_lang"), F.col("n").alias("limit")))
+    near = placed.join(limits, same_language).where("n <= limit").select("lang", F.posexplode(histogram).alias("bin", "n"))
+    return _histograms(near.groupBy("lang", "bin").agg((F.sum("n") / F.count("n")).alias("n")), "reference")
+
+
+def language_references(features: DataFrame) -> DataFrame:
+    """(_lang, references): the references (characters, words) with which a language's documents are compared.
+
+    A language has one, from its texts that pass the base rules, or from all its
+    texts if too few pass to tell what is usual.  Documents without a language have those of all
+    languages, or one of their own if no document has a language."""
+    distinct = features.where("n_words > 0").select("lang", "characters", "words", (~_base_failed()).alias("good")).distinct()
+    distinct = stored(distinct, "quality-texts")
+    good = F.broadcast(distinct.groupBy(F.col("lang").alias("_lang")).agg(F.count_if("good").alias("n_good")))
+    texts = distinct.join(good, F.col("lang").eqNullSafe(F.col("_lang"))).where(F.col("good") | (F.col("n_good") < MIN_REFERENCE_TEXTS)).drop("_lang")
+    characters, words = (language_reference(texts, c).withColumnRenamed("reference", c) for c in ("characters", "words"))
+    each = characters.join(words.withColumnRenamed("_lang", "_same"), F.col("_lang").eqNullSafe(F.col("_same"))).select("_lang", F.struct("characters", "words").alias("one"))
+    each = stored(each, "quality-references")
+    named, every = F.collect_list(F.when(F.col("_lang").isNotNull(), F.col("one"))), F.collect_list("one")
+    unnamed = each.agg(F.when(F.size(named) > 0, named).otherwise(every).alias("references"))
+    return each.where("_lang is not null").select("_lang", F.array("one").alias("references")).union(unnamed.select(F.lit(None).cast(each.schema["_lang"].dataType), "references"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """(doc_id, the counts, base_failed, character_distance, word_distance, kept) for every row of ``docs``.
 
     Needs doc_id, text and lang.  A null text is empty and fails.  Documents
-    without a language are compared with each other.  A text fails the base
-    rules with fewer than 20 words or if over 30% of them repeat; else it is
-    kept unless it is long enough and too far from its language."""
+    without a language are compared with the language whose words are nearest.
+    A text fails the base rules with fewer than 20 words or if over 30% of them
+    repeat; else it is kept unless it is long enough and too far from its
+    language.  Texts without words have no distances."""
     features = stored(text_features(docs), "quality-features")
-    judged = features
-    for histogram, distance in (("characters", "character_distance"), ("words", "word_distance")):
-        reference = language_reference(features, histogram).withColumnRenamed("lang", "_lang")
-        judged = judged.join(reference, F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn(distance, jensen_shannon(F.col(histogram), F.col("reference"))).drop("_lang", "reference")
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    distances = F.transform("references", lambda r: F.struct(
+        jensen_shannon(F.col("words"), r["words"]).alias("words"), jensen_shannon(F.col("characters"), r["characters"]).alias("characters")))
+    judged = features.join(F.broadcast(language_references(features)), F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn("nearest", F.when(F.col("n_words") > 0, F.array_min(distances)))
+    judged = judged.withColumns({"character_distance": F.col("nearest.characters"), "word_distance": F.col("nearest.words"), "base_failed": _base_failed()})
     strange = F.greatest(
         (F.col("character_distance") > MAX_CHARACTER_DISTANCE) & (F.col("word_chars") >= MIN_CHARACTERS),
         (F.col("word_distance") > MAX_WORD_DISTANCE) & (F.col("n_words") >= MIN_COMPARED_WORDS),
         F.lit(False),
     )
-    return judged.select("doc_id", *COUNTS, base_failed.alias("base_failed"), "character_distance", "word_distance", (~base_failed & ~strange).alias("kept"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "character_distance", "word_distance", (~F.col("base_failed") & ~strange).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
