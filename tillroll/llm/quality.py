@@ -32,15 +32,13 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# Frequent function words of English, German, French and Spanish, the most frequent first.
+# Frequent function words of English, German, French and Spanish.  Each is counted for itself.
 COMMON_WORDS = (
     "the of and to in a is that for it as was with be by on not he his but at are this have from or had an they which",
     "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach",
     "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce il sont la ou elle avec",
     "de la que el en y a los del se las por un para con no una su al lo como más o pero sus le ya este si esta",
 )
-# Common words are counted by how frequent they are, so that texts in two languages pass.
-WORDS_PER_BIN = 10
 
 # Characters by the UTF-8 byte that starts them; other bytes continue a character.
 CHARACTER_CLASSES = {
@@ -58,7 +56,7 @@ CHARACTER_CLASSES = {
 # Distances beyond which a text is rejected, and the lengths from which they count.
 MAX_CHARACTER_DISTANCE = 0.28
 MIN_CHARACTERS = 200
-MAX_WORD_DISTANCE = 0.25
+MAX_WORD_DISTANCE = 0.31
 MIN_COMPARED_WORDS = 50
 
 MIN_REFERENCE_TEXTS = 20
@@ -96,16 +94,15 @@ def text_features(docs: DataFrame) -> DataFrame:
     """(doc_id, lang, the counts, characters, words) for every row of ``docs``.
 
     ``characters`` has the share of each class of CHARACTER_CLASSES; ``words``
-    that of the common words of each frequency, then of all others.  Shares are
-    whole parts per million, so they add up alike in any order."""
-    ranked = [(n // WORDS_PER_BIN, word.encode()) for line in COMMON_WORDS for n, word in enumerate(line.split())]
-    common = {word: rank for rank, word in sorted(ranked, reverse=True)}
+    that of each common word, then of all others.  Shares are whole parts per
+    million, so they add up alike in any order."""
+    common = {word: n for n, word in enumerate(dict.fromkeys(" ".join(COMMON_WORDS).encode().split()))}
 
     def shares(histogram: np.ndarray) -> list[int]:
         return np.rint(histogram * (MILLION / max(1, histogram.sum()))).astype(np.int64).tolist()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        other = max(common.values()) + 1
+        other = len(common)
         start = np.array([byte & 0xC0 != 0x80 for byte in range(256)])
         classes = np.array([[byte in members for byte in range(256)] for members in CHARACTER_CLASSES.values()]).astype(np.int64)
         spaces, symbols = list(CHARACTER_CLASSES["space"]), list(SYMBOLS)
