@@ -28,15 +28,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROUNDS = 8
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
-PATTERN = re.compile(
-    r"""(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}(?!\w))
-    |(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
-    |(?P<date>(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/-]))
-    |(?P<card>(?<!\d)(?:\d[ -]?){12,18}\d(?!\d))
-    |(?P<phone>(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d))""",
-    re.VERBOSE,
-)
-KINDS = ("email", "ip", "date", "card", "phone")
+# Values whose form shows where they end, the likeliest first.
+CLEAR_FORMS = tuple((kind, re.compile(form)) for kind, form in (
+    ("email", r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}(?!\w)"),
+    ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"),
+    ("date", r"(?<![\d/-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d/-])"),
+    ("card", r"(?<!\d)\d{4}(?:[ -]\d{4}){3}(?!\d)"),
+    ("card", r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3})(?!\d)"),
+    ("phone", r"(?<![\d+])(?:\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"),
+))
+# Values in groups of any size, which may run on into the digits beside them.
+OPEN_FORMS = tuple((kind, re.compile(form)) for kind, form in (
+    ("card", r"(?<!\d)(?:\d[ -]?){12,18}\d(?!\d)"),
+    ("phone", r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"),
+))
+PATTERN = re.compile("|".join(form.pattern for _, form in CLEAR_FORMS + OPEN_FORMS))
+DIGITS = re.compile(r"\d+")
 
 
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
@@ -132,15 +139,44 @@ def pseudonym(kind: str, value: str, key: bytes, undo: bool = False) -> str | No
 def replacer(key: bytes) -> Callable[[str], tuple[str, list[tuple[int, int, str]]]]:
     """A function that gives a text's pseudonymised form and where it holds pseudonyms."""
 
+    def clear_value(text: str, start: int) -> tuple[str, int, str] | None:
+        for kind, form in CLEAR_FORMS:
+            match = form.match(text, start)
+            if match and (new := pseudonym(kind, match[0], key)) is not None:
+                return kind, match.end(), new
+        return None
+
+    def value_at(text: str, start: int) -> tuple[str, int, str] | None:
+        """Kind, end and pseudonym of the value that starts at ``start``."""
+        if found := clear_value(text, start):
+            return found
+        for kind, form in OPEN_FORMS:
+            if not (match := form.match(text, start)):
+                continue
+            groups = [group.span() for group in DIGITS.finditer(text, start, match.end())]
+            others = [(at, *other[:2]) for at, _ in groups[1:] if (other := clear_value(text, at))]
+            for _, end in reversed(groups):
+                # A value takes in no other one, but a phone number with its country code ends with the one without.
+                alone = all(at >= end or (kind == other == "phone" and stop == end) for at, other, stop in others)
+                if alone and form.fullmatch(text, start, end) and (new := pseudonym(kind, text[start:end], key)) is not None:
+                    return kind, end, new
+        return None
+
     def replace(text: str) -> tuple[str, list[tuple[int, int, str]]]:
         parts, spans, at, length = [], [], 0, 0
-        for match in PATTERN.finditer(text):
-            new = pseudonym(match.lastgroup, match[0], key)
-            if new is not None:
-                parts += text[at : match.start()], new
-                length += match.start() - at
-                spans.append((length, length + len(new), match.lastgroup))
-                length, at = length + len(new), match.end()
+        match = PATTERN.search(text)
+        while match:
+            start = match.start()
+            if found := value_at(text, start):
+                kind, end, new = found
+                parts += text[at:start], new
+                length += start - at
+                spans.append((length, length + len(new), kind))
+                length, at = length + len(new), end
+            else:
+                # The digits after the first group may still start a value.
+                end = DIGITS.search(text, start).end()
+            match = PATTERN.search(text, end)
         return "".join(parts) + text[at:] if spans else text, spans
 
     return replace
