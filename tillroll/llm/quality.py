@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.frames import stored, text_slices, utf8
 
@@ -90,8 +91,10 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def text_features(docs: DataFrame) -> DataFrame:
-    """(doc_id, lang, the counts, characters, words) for every row of ``docs``.
+def text_features(docs: DataFrame, *carried: str) -> DataFrame:
+    """(row, lang, the counts, characters, words) for every row of ``docs``; ``row`` holds its ``carried`` columns.
+
+    If ``text`` is carried, it is a column of its own instead.
 
     ``characters`` has the share of each class of CHARACTER_CLASSES; ``words``
     that of each common word, then of all others.  Shares are whole parts per
@@ -120,13 +123,14 @@ def text_features(docs: DataFrame) -> DataFrame:
                     used.append(shares(np.bincount([common.get(w, other) for w in text.lower().split()], minlength=other + 1)))
                 columns = [pa.array(column, pa.int64()) for column in zip(*counts)]
                 arrays = [pa.array(column, pa.list_(pa.int64())) for column in (characters, used)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("lang"), *columns, *arrays], ["doc_id", "lang", *COUNTS, "characters", "words"]
-                )
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), *columns, *arrays], [*kept, *COUNTS, "characters", "words"])
 
-    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", "lang"))
-    schema = f"{kinds}, {', '.join(f'{c} long' for c in COUNTS)}, characters array<long>, words array<long>"
-    return docs.select("doc_id", "lang", "text").mapInArrow(rows, schema)
+    kept = ["row", "lang", *(["text"] if "text" in carried else [])]
+    given = docs.select(F.struct(*(docs[f"`{c}`"] for c in carried if c != "text")).alias("row"), "lang", "text")
+    schema = T.StructType([T.StructField(c, given.schema[c].dataType) for c in kept])
+    for name in COUNTS:
+        schema = schema.add(name, T.LongType())
+    return given.mapInArrow(rows, schema.add("characters", T.ArrayType(T.LongType())).add("words", T.ArrayType(T.LongType())))
 
 
 def _base_failed() -> Column:
@@ -188,15 +192,8 @@ def language_references(features: DataFrame) -> DataFrame:
     return each.where("_lang is not null").select("_lang", F.array("one").alias("references")).union(unnamed.select(F.lit(None).cast(each.schema["_lang"].dataType), "references"))
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
-    """(doc_id, the counts, base_failed, character_distance, word_distance, kept) for every row of ``docs``.
-
-    Needs doc_id, text and lang.  A null text is empty and fails.  Documents
-    without a language are compared with the language whose words are nearest.
-    A text fails the base rules with fewer than 20 words or if over 30% of them
-    repeat; else it is kept unless it is long enough and too far from its
-    language.  Texts without words have no distances."""
-    features = stored(text_features(docs), "quality-features")
+def _judged(features: DataFrame) -> DataFrame:
+    """Stored ``features`` with base_failed, character_distance, word_distance and kept."""
     distances = F.transform("references", lambda r: F.struct(
         jensen_shannon(F.col("words"), r["words"]).alias("words"), jensen_shannon(F.col("characters"), r["characters"]).alias("characters")))
     judged = features.join(F.broadcast(language_references(features)), F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn("nearest", F.when(F.col("n_words") > 0, F.array_min(distances)))
@@ -206,12 +203,22 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         (F.col("word_distance") > MAX_WORD_DISTANCE) & (F.col("n_words") >= MIN_COMPARED_WORDS),
         F.lit(False),
     )
-    return judged.select("doc_id", *COUNTS, "base_failed", "character_distance", "word_distance", (~F.col("base_failed") & ~strange).alias("kept"))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~strange)
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that the quality rules reject; rows that share a doc_id stay if one of them is kept.
+def judge_quality(docs: DataFrame) -> DataFrame:
+    """(doc_id, the counts, base_failed, character_distance, word_distance, kept) for every row of ``docs``.
+
+    Needs doc_id, text and lang.  A null text is empty and fails.  Documents
+    without a language are compared with the language whose words are nearest.
+    A text fails the base rules with fewer than 20 words or if over 30% of them
+    repeat; else it is kept unless it is long enough and too far from its
+    language.  Texts without words have no distances."""
+    judged = _judged(stored(text_features(docs, "doc_id"), "quality-features"))
+    return judged.select("row.doc_id", *COUNTS, "base_failed", "character_distance", "word_distance", "kept")
 
-    Rows without a doc_id cannot be told apart and are all rejected."""
-    kept = judge_quality(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows that the quality rules reject, each judged by its own text, whatever its doc_id."""
+    kept = _judged(stored(text_features(docs, *docs.columns), "quality-features")).where("kept")
+    return kept.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
