@@ -37,8 +37,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids of each document's pieces and the bytes at which they end."""
-    return pieces.encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    """The ids of each document's pieces, the bytes at which they end and the text that they decode to."""
+    return pieces.encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), decode=True)
 
 
 STAGES = [
