@@ -10,11 +10,13 @@ import secrets as random_source
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import embeddings, markov, mixing, pieces, pseudonyms, quality, secrets, sharding, simhash
+from tillroll.llm import embeddings, markov, mixing, pieces, pseudonyms, quality, secrets, sharding, simhash, token_counts, vector_codes, whitening
 from tillroll.llm.frames import stored
 
 SHARDS = [f"shard-{n:03}" for n in range(128)]
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +89,34 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a model learned from nine tenths of them."""
     docs = table(spark, data_dir, "documents")
     return markov.score_documents(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the 32 largest principal components, one row per component.
+
+    ``deviation`` is null where it exceeds a long."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings"), components=32, grid=64, offset=1_000_000)
+    by_component = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "along"))
+    return by_component.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation AS long)").alias("deviation"),
+        F.col("along.whitened").alias("whitened"), F.col("along.explained").alias("explained"), "identity_error",
+    )
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code, its error and that of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(table(spark, data_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books and books.digest()).cast("string").alias("codebooks_sha256")
+    )
+
+
+def token_counted_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's tokens, whether they exceed 1024, and how many characters fit that limit.
+
+    ``tokenizer_file`` defaults to the byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    counted = token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_file, budgets=(TOKEN_LIMIT,))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), F.col("fitting")[0].alias("fitting_chars"))
