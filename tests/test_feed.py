@@ -166,3 +166,11 @@ def test_labels_keep_times_as_written(spark):
         assert times.select(run_label("t")).first()[0] == "12MAR2023_0230"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_catalog_description_counts_values(spark, sf001):
+    snapshot = catalog.crawl_catalog_snapshot(spark, sf001).collect()
+    described = catalog.describe_catalog(spark, sf001).orderBy("position").collect()
+    assert [r.column_name for r in described] == list(snapshot[0].asDict())
+    for r in described:
+        assert (r.rows, r.non_null) == (len(snapshot), sum(row[r.column_name] is not None for row in snapshot)), r.column_name

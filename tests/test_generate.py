@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tillroll.operators.generate import catalog_calendar, generate_sales
+from tillroll.plans import generate
 from tillroll.plans.generate import generate_daily_sales
 from tillroll.sources.sales_files import folder_date, read_sales_files
 
@@ -82,4 +83,18 @@ def test_day_files_read_back_and_are_replaced_one_day_at_a_time(spark, tiny):
     generate_daily_sales(spark, tiny, last, last, min_sales=0, max_sales=0, output_dir=root)
     assert landed() == kept
     (header,) = Path(root, "2023/02/02").glob("*.csv")
-    assert header.read_text() == "row_idx,ticket_id,uid,currency,sales,quantity,date\n"
+    assert header.read_text() == '"",ticket_id,uid,currency,sales,quantity,date\n'
+
+
+def test_only_the_regenerated_days_change(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/sales"
+    first, last, again = dt.date(2023, 1, 1), dt.date(2023, 1, 4), dt.date(2023, 1, 3)
+    report = generate.regenerate_sales_days(spark, tiny, first, last, again, last, seeds=(3, 4), output_dir=folder).orderBy("sale_date").collect()
+    assert [r.regenerated for r in report] == [False, False, True, True]
+    for r in report:
+        expected = generate.generate_daily_sales(spark, tiny, r.sale_date, r.sale_date, seed=4 if r.regenerated else 3).agg(F.count("*"), F.sum("quantity"), F.sum("sales")).first()
+        assert (r.tickets, r.quantity, r.sales) == tuple(expected) and r.last_row_idx == r.tickets - 1
+    header = next(Path(folder, "2023/01/03").glob("*.csv")).read_text().splitlines()[0]
+    assert header.split(",")[0].strip('"') == "" and header.split(",")[1] == "ticket_id"
+    none = generate.regenerate_sales_days(spark, tiny, first, last, again, last, min_sales=0, max_sales=0).collect()
+    assert [tuple(r)[1:5] for r in none] == [(0, None, 0, 0)] * 4

@@ -10,17 +10,23 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import functions as F
 
+from tillroll.functions.keys import concat_key
 from tillroll.operators import warehouse as wh
+from tillroll.operators.catalog import CRAWL_ORDER, crawled_rows
 from tillroll.operators.merge import merge_into
 from tillroll.plans import load, merges
 from tillroll.plans.warehouse import landed_tables
-from tillroll.sources.landed import catalog_rows, ticket_lines
+from tillroll.sources.landed import catalog_rows, feed_pages, search_terms, ticket_lines
 
 
 def rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
+def data_files(folder: str) -> set[str]:
+    return {str(path) for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def fresh_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh"
 
@@ -32,8 +38,48 @@ def test_load_equals_build_and_rerun_adds_nothing(spark, tiny):
     for name in wh.TABLE_NAMES:
         assert rows(load.read_table(spark, target, name)) == rows(built[name]), name
         assert counts[name] == built[name].count()
+    files = data_files(target)
     again = {r.table_name: r.row_count for r in load.load_warehouse(spark, tiny, target).collect()}
     assert again == counts
+    assert data_files(target) == files
+
+
+def test_tables_are_written_after_those_they_point_to():
+    steps = wh.load_steps(wh.TABLE_NAMES)
+    place = {name: n for n, step in enumerate(steps) for name in step}
+    assert set(place) == set(wh.TABLE_NAMES) and len(steps) < len(wh.TABLE_NAMES)
+    assert all(place[parent] < place[child] for child, _, parent, _ in wh.FOREIGN_KEYS)
+
+
+def test_new_keys_are_credited_to_the_first_file(spark):
+    # Made-up rows of two catalog files and two sales files.
+    catalog = spark.createDataFrame(
+        [("p/2", "P" * 36 + "c" * 36, "P" * 36, "shoes", "A", "EUR", None, "['Web', 'App', 'Web']"), ("p/1", "P" * 36 + "d" * 36, "P" * 36, "shoes", "A", None, "NEW", "['Web']")],
+        "source_file string, uid string, cloud_prod_id string, category string, product_type string, currency string, label string, channel string",
+    )
+    tickets = spark.createDataFrame([("s/1", 1, "2023-01-01"), ("s/2", 1, "2023-01-01"), ("s/2", 2, "2023-01-01"), ("s/2", 3, "soon")], "source_file string, ticket_id long, sale_date string")
+    added = {(r.source_file, r.table_name): r.rows_added for r in wh.rows_added_by_file(catalog, tickets).collect()}
+    assert len(added) == 2 * 8 + 2 * 2
+    assert {key: n for key, n in added.items() if n} == {
+        ("p/1", "product_type_dim"): 1, ("p/1", "category_dim"): 1, ("p/1", "channel_dim"): 1, ("p/1", "label_dim"): 1, ("p/1", "product_dim"): 1,
+        ("p/1", "product_channel_dim"): 1, ("p/1", "color_dim"): 1, ("p/2", "currency_dim"): 1, ("p/2", "channel_dim"): 1, ("p/2", "product_channel_dim"): 1,
+        ("p/2", "color_dim"): 1, ("s/1", "date_dim"): 1, ("s/1", "sales_fact"): 1, ("s/2", "sales_fact"): 1,
+    }
+
+
+def test_quick_load_takes_each_product_from_its_first_place_in_the_crawl(spark, sf001):
+    loaded = load.quick_crawl_load(spark, sf001)
+    crawled, _ = crawled_rows(feed_pages(spark, sf001), search_terms(spark, sf001))
+    first: dict = {}
+    for r in sorted(crawled.collect(), key=lambda r: tuple(r[c] for c in CRAWL_ORDER)):
+        first.setdefault(r.cloud_prod_id, r)
+    found = {r.id: r for r in loaded.collect()}
+    assert set(found) == set(first)
+    for key, row in found.items():
+        clean = (first[key].title or "").replace("'", "").replace('"', "")
+        assert (row.title, row.discount, row.short_description, row.rating) == (clean, first[key].sale, "", None)
+    categories = {r[0]: r[1] for r in crawled.select("category", concat_key("category", "product_type")).distinct().collect()}
+    assert all(row.category == categories[first[key].category] for key, row in found.items())
 
 
 def test_csv_folders_load_like_the_landed_tables(spark, tiny):
@@ -92,7 +138,9 @@ def test_merge_never_updates(spark):
     later = spark.createDataFrame([(Decimal(2), "CHANGED"), (Decimal(3), "CCC")], "id decimal(38,0), acronym string")
     assert merge_into(spark, first, path, ["id"], schema) == 2
     assert merge_into(spark, later, path, ["id"], schema) == 1
+    files = data_files(path)
     assert merge_into(spark, later, path, ["id"], schema) == 0
+    assert data_files(path) == files
     got = sorted(map(tuple, spark.read.parquet(path).collect()))
     assert [(int(i), a) for i, a in got] == [(1, "AAA"), (2, "BBB"), (3, "CCC")]
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import diff, duck, rows_of_spark, rows_of_sql
-from tillroll.plans import audit, catalog, columns, files, generate, load, merges, reports, warehouse
+from tillroll.plans import audit, catalog, columns, files, generate, history, load, merges, reports, warehouse
 from tillroll.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -82,6 +82,13 @@ JOBS = {
     "catalog_calendar": generate.catalog_calendar,
     "read_sales_csv": files.read_sales_csv,
     "merge_insert_new": merges.merge_insert_new,
+    "monthly_reports": reports.monthly_reports,
+    "sales_cube": reports.sales_cube,
+    "colour_price_history": history.colour_price_history,
+    "sales_at_price_in_force": history.sales_at_price_in_force,
+    "listing_periods": history.listing_periods,
+    "product_versions": history.product_versions,
+    "dropped_tickets": history.dropped_tickets,
     "anti_join_new_keys": merges.anti_join_new_keys_job,
 }
 

@@ -237,6 +237,21 @@ def dedup_catalog(rows: DataFrame, columns: list[str] | None = None) -> DataFram
     return first_rows(rows, ["uid"], order=CRAWL_ORDER, columns=columns)
 
 
+def crawled_rows(
+    feed: DataFrame,
+    terms: DataFrame,
+    product_type: str = DEFAULT_PRODUCT_TYPE,
+    max_pages: int | None = None,
+    single_category: str | None = None,
+    base: str = BASE_URL,
+) -> tuple[DataFrame, DataFrame]:
+    """One row per uid without page details, with its place in the crawl
+    (``CRAWL_ORDER``), and the quarantine of unreadable feed pages."""
+    items, bad = selected_items(feed, terms, max_pages, single_category)
+    details = {"short_description": F.lit(None).cast("string"), "rating": F.lit(None).cast("string")}
+    return dedup_catalog(flatten(filter_product_type(items, product_type), base)).withColumns(details), bad
+
+
 def crawl_catalog(
     feed: DataFrame,
     terms: DataFrame,
@@ -248,13 +263,9 @@ def crawl_catalog(
 ) -> tuple[DataFrame, DataFrame]:
     """The catalog snapshot (one row per uid, 44 columns) and the quarantine of
     unreadable feed pages.  Without ``pages``, descriptions and ratings are null."""
-    items, bad = selected_items(feed, terms, max_pages, single_category)
-    rows = flatten(filter_product_type(items, product_type), base)
-    kept = dedup_catalog(rows)
-    if pages is None:
-        details = {"short_description": F.lit(None).cast("string"), "rating": F.lit(None).cast("string")}
-        return kept.withColumns(details).select(*SNAPSHOT_COLUMNS), bad
-    enriched = enrich(kept, pages, "prod_url").withColumnsRenamed(
-        {"page_description": "short_description", "page_rating": "rating"}
-    )
-    return enriched.select(*SNAPSHOT_COLUMNS), bad
+    kept, bad = crawled_rows(feed, terms, product_type, max_pages, single_category, base)
+    if pages is not None:
+        kept = enrich(kept.drop("short_description", "rating"), pages, "prod_url").withColumnsRenamed(
+            {"page_description": "short_description", "page_rating": "rating"}
+        )
+    return kept.select(*SNAPSHOT_COLUMNS), bad

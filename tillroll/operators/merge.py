@@ -70,7 +70,7 @@ def merge_into(
 
     ``rows`` must already hold one row per key.  Returns the number of rows
     appended.  The table is created with ``schema`` when missing, so a failed
-    run is finished by running again.
+    run is finished by running again.  If no row is new, nothing is written.
 
     With ``partition_by`` (a column the key determines, such as the sale day
     of a ticket key), the table is partitioned by it and the anti-join reads
@@ -92,9 +92,12 @@ def merge_into(
 
     before = 0
     if existed:
-        before = target().count()
         keys = list(keys) + ([partition_by] if partition_by and partition_by not in keys else [])
         fresh = anti_join_new_keys(fresh, target(), keys)
+        # A write without rows would still leave a file.
+        if fresh.isEmpty():
+            return 0
+        before = target().count()
     # Spark sizes the files from what it shuffles: large partitions are split, small ones put together.
     if partition_by is None:
         fresh.hint("rebalance").write.mode("append").parquet(path)

@@ -180,6 +180,70 @@ def top_products_per_category(tables: Tables, k: int = 3) -> DataFrame:
     ).orderBy(F.col("category_id").asc_nulls_last(), "category_rank", F.col("product_id").asc_nulls_last())
 
 
+def sales_by_month(tables: Tables) -> DataFrame:
+    """Per month and parent product: its tickets, quantity and revenue in each currency, with its category.
+
+    The fact is summed per colourway and date first, so the joins see no single sales."""
+    sums = {"tickets": F.sum("tickets"), "quantity": F.sum("quantity"), "total_sales": F.sum("total_sales")}
+    per_day = tables["sales_fact"].groupBy("currency", "date", "product").agg(
+        F.count("*").alias("tickets"), F.sum("quantity").alias("quantity"), F.sum("sales").alias("total_sales")
+    )
+    dates = tables["date_dim"].select(F.col("id").alias("date"), "year", "month")
+    colours = tables["color_dim"].select(F.col("id").alias("product"), F.col("product").alias("parent"))
+    products = tables["product_dim"].select(F.col("id").alias("parent"), "category")
+    per_month = per_day.join(dates, "date", "left").groupBy("currency", "year", "month", "product").agg(*[v.alias(k) for k, v in sums.items()])
+    per_parent = per_month.join(colours, "product", "left").groupBy("currency", "year", "month", "parent").agg(*[v.alias(k) for k, v in sums.items()])
+    return per_parent.join(products, "parent", "left")
+
+
+def monthly_reports(tables: Tables, by_month: DataFrame, n: int = 5, k: int = 3) -> DataFrame:
+    """The five rankings for every month, one row per report row with its position.
+
+    ``by_month`` holds the rows of ``sales_by_month``, which all rankings read.
+    A month's rankings keep ``n`` rows, and ``k`` ranks in each category."""
+    month = ["year", "month"]
+    products = by_month.groupBy(*month, F.col("parent").alias("product"), "category").agg(F.sum("total_sales").alias("total_sales"))
+    categories = products.groupBy(*month, "category").agg(F.sum("total_sales").alias("total_sales"))
+
+    def ranked(rows: DataFrame, names: tuple[str, ...], key: str, ascending: bool = False) -> DataFrame:
+        first = F.col("total_sales").asc_nulls_last() if ascending else F.col("total_sales").desc_nulls_last()
+        place = F.row_number().over(Window.partitionBy(*month).orderBy(first, F.col(key).asc_nulls_last()))
+        return rows.withColumn("position", place).where(F.col("position") <= n).withColumn("report", F.explode(F.array(*map(F.lit, names))))
+
+    in_category = F.rank().over(Window.partitionBy(*month, "category").orderBy(F.col("total_sales").desc_nulls_last()))
+    per_category = products.withColumn("position", in_category).where(F.col("position") <= k).withColumn("report", F.lit("top_products_per_category"))
+    rows = ranked(products, ("top_products", "top_titles"), "product").unionByName(per_category)
+    for name, ascending in (("top_categories", False), ("bottom_categories", True)):
+        rows = rows.unionByName(ranked(categories, (name,), "category", ascending), allowMissingColumns=True)
+    titles = tables["product_dim"].select(F.col("id").alias("product"), "title", "subtitle")
+    names = tables["category_dim"].select(F.col("id").alias("category"), F.col("name").alias("category_name"))
+    return rows.join(titles, "product", "left").join(names, "category", "left").select(
+        *month, "report", "position", "product", "title", "subtitle", "category", "category_name", F.col("total_sales").cast(TOTAL_TYPE).alias("total_sales")
+    )
+
+
+def sales_cube(tables: Tables, by_month: DataFrame) -> DataFrame:
+    """Totals per currency at every combination of month, category and channel, subtotals included.
+
+    ``by_month`` holds the rows of ``sales_by_month``.  By channel, a sale counts
+    in each of its product's channels; otherwise it counts once."""
+    channels = tables["product_channel_dim"].select(F.col("product").alias("parent"), "channel")
+    sets = [["currency", *month, *category] for month in ([], ["year", "month"]) for category in ([], ["category"])]
+
+    def totals(rows: DataFrame, by_channel: bool) -> DataFrame:
+        groups = [[*group, "channel"] if by_channel else group for group in sets]
+        columns = ["currency", "year", "month", "category", *(["channel"] if by_channel else [])]
+        return rows.groupingSets(groups, *columns).agg(
+            (F.grouping("month") == 0).alias("by_month"), (F.grouping("category") == 0).alias("by_category"), F.lit(by_channel).alias("by_channel"),
+            F.sum("tickets").alias("tickets"), F.sum("quantity").alias("quantity"), F.sum("total_sales").cast(TOTAL_TYPE).alias("total_sales"),
+        )
+
+    once = totals(by_month, False)
+    return once.unionByName(totals(by_month.join(channels, "parent", "left"), True), allowMissingColumns=True).select(
+        "currency", "by_month", "by_category", "by_channel", "year", "month", "category", "channel", "tickets", "quantity", "total_sales"
+    )
+
+
 def one_row(named: Mapping[str, DataFrame]) -> DataFrame:
     """Single-row aggregates side by side, as one row with one column each.
 

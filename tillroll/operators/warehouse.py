@@ -11,7 +11,9 @@ load order (the insert-only merge's row-by-row effect).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,6 +95,16 @@ FOREIGN_KEYS = (
 )
 
 
+def load_steps(names: Iterable[str]) -> list[list[str]]:
+    """The tables in the order in which they are written: all tables that one points to are in earlier steps."""
+    left, steps = list(names), []
+    while left:
+        waiting = {child for child, _, parent, _ in FOREIGN_KEYS if parent in left}
+        steps.append([name for name in left if name not in waiting])
+        left = [name for name in left if name in waiting]
+    return steps
+
+
 def table_schema(name: str) -> StructType:
     """The declared schema of a warehouse table."""
     ddl = DAILY_FIRST_FACT_DDL if name == "sales_fact_daily_first" else TABLE_DDL[name]
@@ -241,15 +253,17 @@ def product_projection(catalog: DataFrame) -> DataFrame:
     )
 
 
+def product_rows(catalog: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """The first row per ``keys`` with product_dim's values, cleaned, and its place in the load order."""
+    keep = list(LOAD_ORDER) + [c for c in table_schema("product_dim").fieldNames() if columns is None or c in columns or c == "id"]
+    first = first_rows(product_projection(catalog), keys, columns=keep)
+    return first.withColumns({c: clean(c) for c in ("title", "subtitle", "short_description", "url") if c in keep})
+
+
 def dim_product(catalog: DataFrame, columns=None) -> DataFrame:
     """One row per parent product from its first row.  ``columns`` limits the
     output (and what the first-row pick carries) to what a reader needs."""
-    keep = list(LOAD_ORDER) + [c for c in table_schema("product_dim").fieldNames() if columns is None or c in columns or c == "id"]
-    first = first_rows(product_projection(catalog), ["id"], columns=keep)
-    cleaned = first.withColumns(
-        {c: clean(c) for c in ("title", "subtitle", "short_description", "url") if c in keep}
-    )
-    return _typed(cleaned, "product_dim", columns)
+    return _typed(product_rows(catalog, ["id"], columns), "product_dim", columns)
 
 
 def color_projection(catalog: DataFrame) -> DataFrame:
@@ -448,3 +462,33 @@ def build_older_tables(catalog: DataFrame, tickets: DataFrame) -> dict[str, Data
     tables["date_dim"] = dim_date_from_path(tickets)
     tables["sales_fact"] = fact_sales_daily_first(tickets)
     return tables
+
+
+def rows_added_by_file(catalog: DataFrame, tickets: DataFrame) -> DataFrame:
+    """(source_file, table_name, rows_added): the keys of each table that a file holds and no earlier file does.
+
+    Catalog files feed all tables but the date dimension and the fact, and sales
+    files feed those two.  Files are taken in binary order of their paths."""
+
+    def key(table: str, *parts: Column | str) -> Column:
+        return F.struct(F.lit(table).alias("table_name"), F.array(*parts).alias("key"))
+
+    product = clean("cloud_prod_id")
+    plain = F.array(
+        key("currency_dim", "currency"), key("product_type_dim", "product_type"), key("label_dim", "label"), key("category_dim", F.concat("category", "product_type")),
+        key("product_dim", "cloud_prod_id"), key("color_dim", colour_id("uid")),
+    )
+    members = F.coalesce(parse_channels("channel"), F.array().cast("array<string>"))
+    in_channels = F.flatten(F.transform(members, lambda m: F.array(key("channel_dim", m), key("product_channel_dim", m, product))))
+    sold = F.array(key("date_dim", "sale_date"), key("sales_fact", F.col("ticket_id").cast("string"), F.col("sale_date")))
+    keys = catalog.select("source_file", F.inline(F.concat(plain, in_channels))).unionByName(
+        tickets.where(valid_date("sale_date").isNotNull()).select("source_file", F.inline(sold))
+    )
+    first = keys.where(F.forall("key", lambda part: part.isNotNull())).groupBy("table_name", "key").agg(F.min("source_file").alias("source_file"))
+    added = first.groupBy("source_file", "table_name").agg(F.count("*").alias("rows_added"))
+
+    def fed(rows: DataFrame, tables) -> DataFrame:
+        return rows.select("source_file").distinct().withColumn("table_name", F.explode(F.array(*map(F.lit, tables))))
+
+    files = fed(catalog, CATALOG_TABLES).unionByName(fed(tickets, SALES_TABLES))
+    return files.join(added, ["source_file", "table_name"], "left").fillna(0, ["rows_added"])

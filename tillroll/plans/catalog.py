@@ -120,7 +120,13 @@ def catalog_price_total(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _snapshot_for_csv(snapshot: DataFrame) -> DataFrame:
+def run_time_label(spark: SparkSession, run_time: dt.datetime | None) -> str:
+    """The label of a snapshot crawled at ``run_time``, or now."""
+    return spark.range(1).select(run_label(F.lit(run_time or dt.datetime.now()).cast("timestamp_ntz"))).first()[0]
+
+
+def snapshot_for_csv(snapshot: DataFrame) -> DataFrame:
+    """A snapshot's rows with their channel lists as text."""
     return snapshot.withColumn("channel", channel_literal("channel"))
 
 
@@ -157,9 +163,20 @@ def crawl_catalog_snapshot(
     # snapshot), then fix the rows once: both writes and the result share them.
     indexed = snapshot.orderBy("uid").withColumn("row_idx", F.monotonically_increasing_id()).checkpoint()
     bad.write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
-    label = spark.range(1).select(run_label(F.lit(run_time or dt.datetime.now()).cast("timestamp_ntz"))).first()[0]
-    csv_rows = _snapshot_for_csv(indexed).withColumn("source_file", F.lit(f"catalog_{label}.csv"))
+    label = run_time_label(spark, run_time)
+    csv_rows = snapshot_for_csv(indexed).withColumn("source_file", F.lit(f"catalog_{label}.csv"))
     csv_rows = csv_rows.select("source_file", "row_idx", *cat.SNAPSHOT_COLUMNS)
     write_snapshots(csv_rows, f"{output_dir}/snapshots")
     write_by_category(csv_rows, f"{output_dir}/by_category")
     return indexed.select(*cat.SNAPSHOT_COLUMNS)
+
+
+def describe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of a crawled catalog: type, number of rows and number of values, as a first look at it."""
+    snapshot, _ = cat.crawl_catalog(feed_pages(spark, data_dir), search_terms(spark, data_dir), product_pages(spark, data_dir))
+    counts = snapshot.agg(F.count("*").alias("rows"), *(F.count(c).alias(c) for c in snapshot.columns))
+    columns = F.array(*(
+        F.struct(F.lit(n).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), "rows", F.col(f.name).alias("non_null"))
+        for n, f in enumerate(snapshot.schema)
+    ))
+    return counts.select(F.inline(columns))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.parsing import money
 from tillroll.operators import generate as gen
 from tillroll.operators import reports
 from tillroll.plans.catalog import crawl_catalog_snapshot
@@ -59,6 +60,34 @@ def generate_daily_sales(
     return _written_sales(tickets, output_dir, first_day, last_day, files_per_day)
 
 
+def regenerate_sales_days(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: dt.date = gen.DEFAULT_FIRST_DAY,
+    last_day: dt.date = gen.DEFAULT_LAST_DAY,
+    again_from: dt.date = dt.date(2023, 2, 1),
+    again_to: dt.date = dt.date(2023, 2, 7),
+    seeds: tuple[int, int] = (0, 1),
+    min_sales: int = 1,
+    max_sales: int = 1,
+    chance: int = 2,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Generate daily sales files, generate some days again with another seed, and
+    report every day's file as read back, days without tickets included."""
+    output_dir = output_dir or scratch_dir(spark, "generated-sales")
+    for (first, last), seed in zip(((first_day, last_day), (again_from, again_to)), seeds):
+        generate_daily_sales(spark, data_dir, first, last, min_sales, max_sales, chance, seed, output_dir)
+    read = sf.read_sales_files(spark, output_dir).groupBy(sf.folder_date("source_file").alias("sale_date")).agg(
+        F.count("*").alias("tickets"), F.max("row_idx").alias("last_row_idx"), F.sum("quantity").alias("quantity"), F.sum(money("sales")).alias("sales")
+    )
+    days = gen.catalog_calendar(spark.range(1), first_day, last_day).select(F.col("day").alias("sale_date"))
+    return days.join(read, "sale_date", "left").select(
+        "sale_date", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c != "last_row_idx" else c for c in ("tickets", "last_row_idx", "quantity")),
+        F.coalesce("sales", F.lit(0)).cast("decimal(28,2)").alias("sales"), F.col("sale_date").between(again_from, again_to).alias("regenerated"),
+    )
+
+
 def crawl_and_generate_sales(
     spark: SparkSession,
     data_dir: str,

@@ -15,6 +15,7 @@ finished by running it again.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -25,10 +26,13 @@ from pyspark.sql.types import StructType
 from tillroll.functions.keys import surrogate_key
 from tillroll.functions.parsing import valid_date
 from tillroll.operators import warehouse as wh
+from tillroll.operators.catalog import CRAWL_ORDER, SNAPSHOT_COLUMNS, crawled_rows
 from tillroll.operators.merge import ensure_table, merge_into, path_exists, read_target
-from tillroll.session import scratch_dir
+from tillroll.plans.catalog import run_time_label, snapshot_for_csv
+from tillroll.session import scratch_dir, side_by_side
 from tillroll.sources.catalog_files import read_catalog_files
-from tillroll.sources.landed import catalog_rows, ticket_lines
+from tillroll.sources.csv_files import INDEX_HEADER, write_csv
+from tillroll.sources.landed import catalog_rows, feed_pages, search_terms, ticket_lines
 from tillroll.sources.sales_files import folder_date, read_sales_files
 
 COUNT_SCHEMA = "table_name string, row_count bigint"
@@ -48,18 +52,23 @@ def merge_tables(
     partitions: Mapping[str, str] | None = None,
     touched: Mapping[str, Sequence] | None = None,
 ) -> dict[str, int]:
-    """Merge each table's rows into its Parquet table, in the given order
-    (parents first).  Returns the rows appended per table.  ``touched`` may
-    give, per partitioned table, the partition values the rows fall in."""
+    """Merge each table's rows into its Parquet table, parents before the
+    tables that point to them.  Returns the rows appended per table.
+    ``touched`` may give, per partitioned table, the partition values the rows
+    fall in."""
     keys = {**wh.TABLE_KEYS, **(keys or {})}
     partitions = wh.TABLE_PARTITIONS if partitions is None else partitions
-    added = {}
-    for name, rows in tables.items():
+
+    def merge(name: str) -> int:
         schema = (schemas or {}).get(name) or wh.table_schema(name)
-        added[name] = merge_into(
-            spark, rows, table_location(warehouse_dir, name), keys[name], schema, partitions.get(name),
+        return merge_into(
+            spark, tables[name], table_location(warehouse_dir, name), keys[name], schema, partitions.get(name),
             (touched or {}).get(name),
         )
+
+    added = {}
+    for step in wh.load_steps(tables):
+        added.update(zip(step, side_by_side(merge, step)))
     return added
 
 
@@ -82,8 +91,8 @@ def table_counts(
     schemas: Mapping[str, StructType] | None = None,
 ) -> DataFrame:
     """One row per table: its name and current row count."""
-    counts = [(n, read_table(spark, warehouse_dir, n, (schemas or {}).get(n)).count()) for n in names]
-    return spark.createDataFrame(counts, COUNT_SCHEMA)
+    counts = side_by_side(lambda name: read_table(spark, warehouse_dir, name, (schemas or {}).get(name)).count(), names)
+    return spark.createDataFrame(list(zip(names, counts)), COUNT_SCHEMA)
 
 
 def fact_days(tickets: DataFrame) -> DataFrame:
@@ -116,6 +125,45 @@ def load_warehouse_files(spark: SparkSession, catalog_dir: str, sales_dir: str,
     return load_warehouse_tables(spark, read_catalog_files(spark, catalog_dir), read_sales_files(spark, sales_dir), warehouse_dir)
 
 
+def _staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows written as Parquet once, since each table reads them again."""
+    path = scratch_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def load_landed_csv(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the CSV files below ``root``, catalogs in ``products`` and sales in ``sales``, and
+    return what each file added to each table: (source_file, table_name, rows_added).
+
+    ``source_file`` is the path below ``root``.  Loading the same files again changes no table."""
+    root = root.rstrip("/")
+    below = F.substring_index("source_file", f"{root}/", -1)
+    catalog = _staged(read_catalog_files(spark, f"{root}/products").withColumn("source_file", below), "landed-catalog")
+    tickets = _staged(read_sales_files(spark, f"{root}/sales").withColumn("source_file", below), "landed-sales")
+    load_warehouse_tables(spark, catalog, tickets, warehouse_dir or scratch_dir(spark, "warehouse"))
+    return wh.rows_added_by_file(catalog, tickets)
+
+
+def quick_crawl_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: dt.datetime | None = None
+) -> DataFrame:
+    """Crawl the feed without product pages, write the snapshot as CSV and load the eight
+    catalog tables from it, for a fast first load.  Returns the loaded product dimension.
+
+    Below ``output_dir``: ``quarantine`` (unreadable feed pages), ``products`` and ``warehouse``."""
+    output_dir = output_dir or scratch_dir(spark, "quick-load")
+    rows, bad = crawled_rows(feed_pages(spark, data_dir), search_terms(spark, data_dir))
+    bad.write.parquet(f"{output_dir}/quarantine")
+    # The order of the crawl is the load order, so the earliest listed category wins a product.
+    numbered = rows.orderBy(*CRAWL_ORDER).withColumn("row_idx", F.monotonically_increasing_id())
+    snapshot = snapshot_for_csv(numbered).select(F.col("row_idx").alias(INDEX_HEADER), *SNAPSHOT_COLUMNS)
+    write_csv(snapshot, f"{output_dir}/products/catalog_{run_time_label(spark, run_time)}.csv")
+    catalog = _staged(read_catalog_files(spark, f"{output_dir}/products"), "crawled-catalog")
+    merge_tables(spark, {name: build(catalog) for name, build in wh.CATALOG_BUILDERS.items()}, f"{output_dir}/warehouse")
+    return read_table(spark, f"{output_dir}/warehouse", "product_dim")
+
+
 def resume_load(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
     """Finish a stopped load: every table ends as one uninterrupted load leaves
     it.  Tables already complete are left unchanged."""

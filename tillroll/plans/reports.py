@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import reports
 from tillroll.plans import warehouse
 from tillroll.plans.load import read_tables
+from tillroll.session import checkpoint_root
 
 # Columns the reports read from the first-row tables: the totals need the
 # fact's product and sales; the per-sale joins also show the fact key.
@@ -15,6 +16,7 @@ TOTALS = {
     "color_dim": ("id", "product"),
     "product_dim": ("id", "title", "subtitle", "category"),
 }
+PER_MONTH = {**TOTALS, "sales_fact": ("currency", "date", "product", "sales", "quantity")}
 PER_SALE = {**TOTALS, "sales_fact": ("id", "ticket_id", "product", "sales")}
 
 
@@ -96,3 +98,20 @@ def join_report_labels(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def sales_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row: fact total against product, category and title totals."""
     return reports.sales_reconciliation(landed_tables(spark, data_dir, TOTALS, warehouse_dir))
+
+
+def _monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None):
+    """The tables and their monthly sums, which are stored since several reports read them."""
+    checkpoint_root(spark)
+    tables = landed_tables(spark, data_dir, PER_MONTH, warehouse_dir)
+    return tables, reports.sales_by_month(tables).checkpoint()
+
+
+def monthly_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The five ranking reports for every sales month, each row with its position."""
+    return reports.monthly_reports(*_monthly(spark, data_dir, warehouse_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Sales per currency at every combination of month, category and channel, for dashboards that read one table."""
+    return reports.sales_cube(*_monthly(spark, data_dir, warehouse_dir))

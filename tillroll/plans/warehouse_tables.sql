@@ -58,4 +58,3 @@ rank_in_category AS (
   SELECT category, product, total_sales,
     CAST(rank() OVER (PARTITION BY category ORDER BY total_sales DESC NULLS LAST) AS INTEGER) AS category_rank
   FROM product_totals)
-SELECT * FROM date_dim

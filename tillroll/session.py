@@ -9,9 +9,15 @@ temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Settings the jobs are designed for: adaptive execution re-plans joins from
 # measured sizes, coalesces small shuffle partitions and splits skewed ones.
 RECOMMENDED_CONF = {
@@ -66,3 +72,9 @@ def set_aside(rejected: DataFrame, purpose: str, path: str | None = None) -> Non
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def side_by_side(job: Callable[[Item], Result], items: Iterable[Item], most: int = 8) -> list[Result]:
+    """``job`` of each item, up to ``most`` at once, so that small Spark jobs don't wait for each other."""
+    with ThreadPoolExecutor(most) as pool:
+        return list(pool.map(job, items))

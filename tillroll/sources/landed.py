@@ -6,6 +6,7 @@
 ``catalog_rows``   rows of landed catalog snapshot CSV files.
 ``ticket_lines``   rows of landed daily sales CSV files.
 ``tap_events``     lines of landed JSON tap logs.
+``catalog_recrawls``  price columns of further catalog snapshot files.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ LANDED_TABLES = (
     "catalog_rows",
     "ticket_lines",
     "tap_events",
+    "catalog_recrawls",
 )
 
 # Columns of catalog_rows in file order.
@@ -75,3 +77,8 @@ def product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def tap_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed tap log lines."""
     return read_table(spark, data_dir, "tap_events")
+
+
+def catalog_recrawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price columns of the catalog files crawled between those in catalog_rows."""
+    return read_table(spark, data_dir, "catalog_recrawls")
