@@ -4,7 +4,9 @@ recovery of a partition whose rewrite was interrupted."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tillroll.streaming.first_row_table import FirstRowTable
@@ -52,3 +54,26 @@ def test_replay_restores_an_interrupted_rewrite(spark):
     assert state(spark, t) == [("x", "x1")]
     t.merge(batch(spark, [("b", 0, "w", "w1", 1)]), 1)
     assert state(spark, t) == [("w", "w1"), ("x", "x1"), ("z", "z1")]
+
+
+def test_a_batch_rewrites_only_partitions_that_change(spark):
+    t = table()
+    t.merge(batch(spark, [("b", 0, "x", "x1", 1), ("b", 1, "y", "y1", 2)]), 0)
+    before = {path: path.stat().st_mtime_ns for path in Path(t.path).rglob("*.parquet")}
+    # A later row for x changes nothing; z is new in partition 2.
+    t.merge(batch(spark, [("c", 0, "x", "later", 1), ("c", 1, "z", "z1", 2)]), 1)
+    t.merge(batch(spark, [("d", 0, "y", "later", 2)]), 2)
+    assert state(spark, t) == [("x", "x1"), ("y", "y1"), ("z", "z1")]
+    after = {path: path.stat().st_mtime_ns for path in Path(t.path).rglob("*.parquet")}
+    assert {p: n for p, n in before.items() if "part=1" in str(p)} == {p: n for p, n in after.items() if "part=1" in str(p)}
+
+
+def test_a_batch_that_died_before_publishing_is_finished(spark):
+    t = table()
+    t.merge(batch(spark, [("a", 0, "x", "x1", 1)]), 0)
+    # What a run leaves that staged its batch but died while removing the old partition.
+    staged = batch(spark, [("a", 0, "x", "x1", 1), ("b", 0, "w", "w1", 1)]).withColumn("batch_id", F.lit(1).cast("long"))
+    staged.write.mode("overwrite").parquet(t.staging_path)
+    batch(spark, [("b", 9, "w", "other", 1)]).write.mode("overwrite").partitionBy("part").parquet(t.path)
+    t.merge(batch(spark, [("b", 0, "w", "w1", 1)]), 1)
+    assert state(spark, t) == [("w", "w1"), ("x", "x1")]

@@ -4,24 +4,22 @@ Files may arrive in any order, so a later file can hold an earlier row (in
 load order) for a key already stored.  Each micro-batch therefore:
 
 1. reduces the batch to its first row per key (map-side combined);
-2. writes those candidate rows to an append-only log, partitioned by the
-   table's partition column and the batch id, overwriting only that batch's
-   own slice (a replayed batch rewrites the same slice);
-3. recomputes, for the partitions the batch touches, the first row per key
-   over every logged candidate of those partitions;
-4. checkpoints the result and overwrites exactly those table partitions.
-
-The log is the source of truth: if a run dies while the table partitions are
-being replaced, replaying the batch rebuilds them from the log, so no earlier
-row is lost and none is written twice.  The stream's checkpoint records which
-files were processed, so a restart repeats no file.
+2. compares these rows with the stored ones of the partitions they fall in, to
+   find the partitions that change: a batch that brings nothing new stops here;
+3. merges the changed partitions and writes them to a staging folder;
+4. overwrites exactly those table partitions from there.
+
+A batch reads the partitions it touches, not what earlier batches brought.  If
+a run dies while partitions are being replaced, the stream replays the batch,
+which first publishes the staged partitions again: no earlier row is lost and
+none is written twice.  The stream's checkpoint records which files were
+processed, so a restart repeats no file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -33,7 +31,8 @@ from tillroll.session import checkpoint_root
 
 class FirstRowTable:
     """The first row per ``keys`` by ``order``, stored as Parquet partitioned
-    by ``partition``, with its candidate log at ``log_path``."""
+    by ``partition``, which the keys determine.  ``staging_path`` keeps the
+    partitions that the last batch changed."""
 
     def __init__(
         self,
@@ -42,50 +41,52 @@ class FirstRowTable:
         keys: Sequence[str],
         order: Sequence[str],
         partition: str,
-        log_path: str | None = None,
+        staging_path: str | None = None,
     ) -> None:
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.order = list(order)
         self.partition = partition
-        self.log_path = log_path or f"{path.rstrip('/')}_log"
-
-    def _read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
+        self.staging_path = staging_path or f"{path.rstrip('/')}_staged"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.path, self.schema)
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path).select(*self.schema.fieldNames())
+
+    def _staged(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(StructType(self.schema.fields + [StructField("batch_id", LongType())])).parquet(self.staging_path)
+
+    def _publish(self, spark: SparkSession) -> None:
+        """Replace the table's partitions by the staged ones."""
+        staged = self._staged(spark).drop("batch_id").hint("rebalance", F.col(self.partition))
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path)
+
+    def _is_replay(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether the staged partitions are complete and come from this batch."""
+        if not path_exists(spark, f"{self.staging_path}/_SUCCESS"):
+            return False
+        first = self._staged(spark).select("batch_id").first()
+        return first is not None and first[0] == batch_id
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self._is_replay(spark, batch_id):
+            self._publish(spark)
         checkpoint_root(spark)
-        incoming = first_rows(batch.select(*self.schema.fieldNames()), self.keys, self.order)
-        incoming = incoming.withColumn("batch_id", F.lit(batch_id).cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
+        incoming = first_rows(batch.select(*self.schema.fieldNames()), self.keys, self.order).checkpoint()
         # Partition values of one batch (days or buckets) are few: a static
         # filter lets the scans skip every other partition.
         touched = [r[0] for r in incoming.select(self.partition).distinct().collect()]
-        if touched:
-            (
-                incoming.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.partition, "batch_id")
-                .parquet(self.log_path)
-            )
-            log_schema = StructType(self.schema.fields + [StructField("batch_id", LongType())])
-            logged = self._read(spark, self.log_path, log_schema).where(F.col(self.partition).isin(touched))
-            merged = first_rows(logged.drop("batch_id"), self.keys, self.order)
-            # Cut the lineage: the overwrite must not read the files it replaces.
-            merged = merged.checkpoint()
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.partition)
-                .parquet(self.path)
-            )
-        incoming.unpersist()
+        stored = self.read(spark).where(F.col(self.partition).isin(touched))
+        places = stored.select(*self.keys, F.struct(*self.order).alias("_stored"))
+        better = F.col("_stored").isNull() | (F.struct(*self.order) < F.col("_stored"))
+        changed = [r[0] for r in incoming.join(places, self.keys, "left").where(better).select(self.partition).distinct().collect()]
+        if changed:
+            merged = first_rows(stored.unionByName(incoming).where(F.col(self.partition).isin(changed)), self.keys, self.order)
+            merged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(self.staging_path)
+            self._publish(spark)
 
 
 def run_file_stream(
