@@ -36,8 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 END = b"\n"  # stands for the end of a text; no word holds it
 STATES = 6
 CLASSES = 2048
-STEPS = 3
-BLOCK_BYTES = 8 << 20
+STEPS = 2
+BLOCK_BYTES = 4 << 20
 UNSEEN = 0.1
 # Training treats each stretch of so many tokens as a sequence of its own; scoring joins them again.
 STRETCH = 512
@@ -68,10 +68,10 @@ def _one_list(values: pa.Array) -> pa.ListArray:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of texts as numbers: one row per stretch of up to 8 MB of text.
+    """Blocks of texts as numbers: one row per stretch of up to 4 MB of text.
 
     ``doc_ids``, ``held_out`` and ``lengths`` have an entry per document.
-    ``tokens`` are positions in ``words``, and ``classes`` and ``counts`` give
+    ``tokens`` are compressed positions in ``words``, and ``classes`` and ``counts`` give
     each word's class and its number of training tokens in the block."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +89,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 "doc_ids": _one_list(part.column("doc_id")),
                 "held_out": _one_list(part.column("held_out")),
                 "lengths": pa.array([lengths.tobytes()], pa.binary()),
-                "tokens": pa.array([found.tobytes()], pa.binary()),
+                "tokens": pa.array([pa.compress(found, "zstd", asbytes=True)], pa.binary()),
                 "words": _one_list(pa.array(list(number), pa.binary()).cast(pa.string())),
                 "classes": _one_list(pa.array(np.fromiter(map(word_class, number), np.int32, len(number)))),
                 "counts": _one_list(pa.array(np.bincount(found[learned], minlength=len(number)))),
@@ -181,9 +181,16 @@ def fitted(counts: Model, shares: np.ndarray) -> Model:
     return Model((counts.start + 1) / (counts.start + 1).sum(), (counts.move + 1) / (counts.move + 1).sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
+def _block_tokens(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of a block's texts, and their tokens."""
+    lengths = np.frombuffer(batch.column("lengths")[n].as_py(), np.int32)
+    size = 4 * int(lengths.sum())
+    return lengths, np.frombuffer(pa.decompress(batch.column("tokens")[n].as_buffer(), size, "zstd"), np.int32)
+
+
 def _training_stretches(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The training tokens of a block, and where its stretches start and how long they are, from long to short."""
-    lengths, tokens = (np.frombuffer(batch.column(c)[n].as_py(), np.int32) for c in ("lengths", "tokens"))
+    lengths, tokens = _block_tokens(batch, n)
     learned = ~np.array(batch.column("held_out")[n].as_py(), bool)
     ends = np.cumsum(lengths[learned])
     cuts = np.concatenate([np.arange(end - length, end, STRETCH) for end, length in zip(ends, lengths[learned])] or [np.empty(0, int)])
@@ -323,10 +330,10 @@ def score_documents(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in range(batch.num_rows):
-                lengths, found = (np.frombuffer(batch.column(c)[n].as_py(), np.int32) for c in ("lengths", "tokens"))
+                lengths, found = _block_tokens(batch, n)
                 known = batch.column("known")[n].values
                 places, count, preference = (known.field(c).to_numpy() for c in ("place", "count", "preference"))
-                counts = np.zeros(len(batch.column("counts")[n]), np.int64)
+                counts = np.zeros(batch.column("size")[n].as_py(), np.int64)
                 emit = np.tile(unseen, (len(counts), 1))
                 counts[places], emit[places] = count, unpacked(preference)
                 starts = np.cumsum(lengths) - lengths
@@ -349,7 +356,7 @@ def score_documents(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     nothing = F.array().cast("array<struct<place:int,count:bigint,preference:bigint>>")
     return (
-        blocks.join(known, "block", "left")
-        .select("doc_ids", "held_out", "lengths", "tokens", "counts", F.coalesce("known", nothing).alias("known"))
+        blocks.select("block", "doc_ids", "held_out", "lengths", "tokens", F.size("counts").alias("size")).join(known, "block", "left")
+        .select("doc_ids", "held_out", "lengths", "tokens", "size", F.coalesce("known", nothing).alias("known"))
         .mapInArrow(rows, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )
