@@ -37,7 +37,7 @@ END = b"\n"  # stands for the end of a text; no word holds it
 STATES = 6
 CLASSES = 2048
 STEPS = 2
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 5 << 20
 UNSEEN = 0.1
 # Training treats each stretch of so many tokens as a sequence of its own; scoring joins them again.
 STRETCH = 512
@@ -68,7 +68,7 @@ def _one_list(values: pa.Array) -> pa.ListArray:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of texts as numbers: one row per stretch of up to 4 MB of text.
+    """Blocks of texts as numbers: one row per stretch of up to 5 MB of text.
 
     ``doc_ids``, ``held_out`` and ``lengths`` have an entry per document.
     ``tokens`` are compressed positions in ``words``, and ``classes`` and ``counts`` give
@@ -89,7 +89,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                 "doc_ids": _one_list(part.column("doc_id")),
                 "held_out": _one_list(part.column("held_out")),
                 "lengths": pa.array([lengths.tobytes()], pa.binary()),
-                "tokens": pa.array([pa.compress(found, "zstd", asbytes=True)], pa.binary()),
+                "tokens": pa.array([packed(found)], pa.binary()),
                 "words": _one_list(pa.array(list(number), pa.binary()).cast(pa.string())),
                 "classes": _one_list(pa.array(np.fromiter(map(word_class, number), np.int32, len(number)))),
                 "counts": _one_list(pa.array(np.bincount(found[learned], minlength=len(number)))),
@@ -181,11 +181,17 @@ def fitted(counts: Model, shares: np.ndarray) -> Model:
     return Model((counts.start + 1) / (counts.start + 1).sum(), (counts.move + 1) / (counts.move + 1).sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    """32-bit numbers compressed byte by byte, the lowest bytes first: most high ones are zero."""
+    return pa.compress(np.ascontiguousarray(tokens.view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
 def _block_tokens(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The lengths of a block's texts, and their tokens."""
     lengths = np.frombuffer(batch.column("lengths")[n].as_py(), np.int32)
-    size = 4 * int(lengths.sum())
-    return lengths, np.frombuffer(pa.decompress(batch.column("tokens")[n].as_buffer(), size, "zstd"), np.int32)
+    size = int(lengths.sum())
+    planes = np.frombuffer(pa.decompress(batch.column("tokens")[n].as_buffer(), 4 * size, "zstd"), np.uint8)
+    return lengths, np.ascontiguousarray(planes.reshape(4, size).T).view(np.int32).ravel()
 
 
 def _training_stretches(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -41,8 +41,8 @@ class Rule:
 
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2, True),
-    Rule("access", r"AKIA[A-Z0-9]+", 20),
-    Rule("hex", r"[0-9a-f]+", 24),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]{0,40}PRIVATE KEY-----)?"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -109,8 +109,9 @@ def trigram_queries(pattern: str) -> list[frozenset[str]]:
 
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """(trigram, doc_id): the documents that hold each of ``trigrams``, in either case."""
-    text = F.lower(whole_text())
-    held = F.array_compact(F.array(*(F.when(text.contains(t), F.lit(t)) for t in trigrams)))
+    every = F.array(*map(F.lit, trigrams))
+    # The outer function holds the lower-case text, so that it is made once and not for each trigram.
+    held = F.transform(F.array(F.lower(whole_text())), lambda text: F.filter(every, lambda t: text.contains(t)))[0]
     return docs.select("doc_id", F.explode(held).alias("trigram")).select("trigram", "doc_id")
 
 
@@ -173,7 +174,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str =
     def spans(rule: Rule) -> Column:
         if rule.kind not in indexed:
             return match_spans(text, rule)
-        possible = F.col("doc_id").isNull() | F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
+        possible = F.col("doc_id").isNull() | F.coalesce(F.array_contains(found["kinds"], rule.kind), F.lit(False))
         return F.when(possible, match_spans(text, rule)).otherwise(F.array().cast("array<struct<start:int,kind:string,end:int>>"))
 
     order = F.create_map(*(F.lit(x) for n, rule in enumerate(rules) for x in (rule.kind, n)))
