@@ -2,9 +2,9 @@
 
 Every language gets two references: how often each class of characters occurs in
 its ordinary texts, and how often each common word does.  Texts that fail the
-simple rules don't count for them, copies count once, and of the rest only the
-half nearest to the median does, so that no group of similar texts can shift
-them.  A document is compared with its language's references by Jensen-Shannon
+simple rules count for them only where hardly any others exist, copies count
+once, and of the rest only the half nearest to the median does, so that no group
+of similar texts can shift them.  A document is compared with its language's references by Jensen-Shannon
 distance (0: equal, 1: nothing in common).  Text in capitals, symbol noise and lists of
 names or links are far from ordinary prose in at least one of the two.  Short
 texts stray by chance, so each distance counts only from a minimum length on.
@@ -51,7 +51,16 @@ CHARACTER_CLASSES = {
     "mark": bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in ".,;:?'\"-()"),
     "control": bytes(c for c in range(32) if c not in b" \t\n\r\x0b\x0c") + b"\x7f",
     "latin": bytes(range(0xC2, 0xCA)),
-    "script": bytes(range(0xCA, 0xF5)),
+    "greek": b"\xCE\xCF",
+    "cyrillic": bytes(range(0xD0, 0xD4)),
+    "hebrew": b"\xD6\xD7",
+    "arabic": bytes(range(0xD8, 0xDC)),
+    "indic": b"\xE0",
+    "typographic": b"\xE2",
+    "kana": b"\xE3",
+    "han": bytes(range(0xE4, 0xEA)),
+    "hangul": bytes(range(0xEA, 0xEE)),
+    "script": bytes([*range(0xCA, 0xCE), 0xD4, 0xD5, *range(0xDC, 0xE0), 0xE1, *range(0xEE, 0xF5)]),
 }
 
 # Distances beyond which a text is rejected, and the lengths from which they count.
@@ -60,7 +69,8 @@ MIN_CHARACTERS = 200
 MAX_WORD_DISTANCE = 0.31
 MIN_COMPARED_WORDS = 50
 
-MIN_REFERENCE_TEXTS = 20
+# All texts of a language together weigh as much in its reference as this many that pass the base rules.
+PRIOR_TEXTS = 20
 
 MILLION = 1_000_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -177,14 +187,20 @@ def language_reference(texts: DataFrame, histogram: str) -> DataFrame:
 def language_references(features: DataFrame) -> DataFrame:
     """(_lang, references): the references (characters, words) with which a language's documents are compared.
 
-    A language has one, from its texts that pass the base rules, or from all its
-    texts if too few pass to tell what is usual.  Documents without a language have those of all
+    A language has one, from its texts that pass the base rules.  As few texts may
+    be unusual ones, a reference from all its texts is mixed in, which counts the
+    less the more texts pass.  Documents without a language have those of all
     languages, or one of their own if no document has a language."""
-    distinct = features.where("n_words > 0").select("lang", "characters", "words", (~_base_failed()).alias("good")).distinct()
-    distinct = stored(distinct, "quality-texts")
-    good = F.broadcast(distinct.groupBy(F.col("lang").alias("_lang")).agg(F.count_if("good").alias("n_good")))
-    texts = distinct.join(good, F.col("lang").eqNullSafe(F.col("_lang"))).where(F.col("good") | (F.col("n_good") < MIN_REFERENCE_TEXTS)).drop("_lang")
-    characters, words = (language_reference(texts, c).withColumnRenamed("reference", c) for c in ("characters", "words"))
+    texts = stored(features.where("n_words > 0").select("lang", "characters", "words", (~_base_failed()).alias("good")).distinct(), "quality-texts")
+    passed = F.broadcast(texts.groupBy(F.col("lang").alias("_good")).agg(F.count_if("good").alias("n_good")))
+
+    def mixed(histogram: str) -> DataFrame:
+        every, good = language_reference(texts, histogram), language_reference(texts.where("good"), histogram)
+        good = good.select(F.col("_lang").alias("_same"), F.col("reference").alias("usual")).join(passed, F.col("_same").eqNullSafe(F.col("_good")))
+        both = F.zip_with("reference", "usual", lambda a, g: (PRIOR_TEXTS * a + F.col("n_good") * g) / (PRIOR_TEXTS + F.col("n_good")))
+        return every.join(good, F.col("_lang").eqNullSafe(F.col("_same")), "left").select("_lang", F.coalesce(both, "reference").alias(histogram))
+
+    characters, words = mixed("characters"), mixed("words")
     each = characters.join(words.withColumnRenamed("_lang", "_same"), F.col("_lang").eqNullSafe(F.col("_same"))).select("_lang", F.struct("characters", "words").alias("one"))
     each = stored(each, "quality-references")
     named, every = F.collect_list(F.when(F.col("_lang").isNotNull(), F.col("one"))), F.collect_list("one")
@@ -213,7 +229,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     without a language are compared with the language whose words are nearest.
     A text fails the base rules with fewer than 20 words or if over 30% of them
     repeat; else it is kept unless it is long enough and too far from its
-    language.  Texts without words have no distances."""
+    language.  Texts without words have no distances.  Repeated rows get the same verdict."""
     judged = _judged(stored(text_features(docs, "doc_id"), "quality-features"))
     return judged.select("row.doc_id", *COUNTS, "base_failed", "character_distance", "word_distance", "kept")
 
