@@ -14,12 +14,15 @@ from tillroll.session import scratch_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, rows_at_once: int | None = None) -> DataFrame:
     """``df`` written to a new table in the shared checkpoint folder and read back.
 
-    This cuts the lineage, so a lost executor costs no earlier stage again."""
+    This cuts the lineage, so a lost executor costs no earlier stage again.
+    Writing and reading hold a row group at a time, by default hundreds of rows
+    at least.  ``rows_at_once`` limits it, for rows of several megabytes."""
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    writer = df.write if rows_at_once is None else df.write.option("parquet.block.row.count.limit", str(rows_at_once))
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

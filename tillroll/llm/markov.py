@@ -38,6 +38,8 @@ STATES = 6
 CLASSES = 2048
 STEPS = 2
 BLOCK_BYTES = 5 << 20
+# A task holds so many blocks when it writes or reads them, however large its share of the texts.
+BLOCKS_AT_ONCE = 4
 UNSEEN = 0.1
 # Training treats each stretch of so many tokens as a sequence of its own; scoring joins them again.
 STRETCH = 512
@@ -318,7 +320,7 @@ def score_documents(docs: DataFrame, steps: int = STEPS) -> DataFrame:
     others, and further columns are ignored.
     """
     named = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    blocks = stored(word_blocks(named), "word-blocks")
+    blocks = stored(word_blocks(named), "word-blocks", BLOCKS_AT_ONCE)
     model = train(blocks, class_shares(blocks), steps)
     counted = stored(word_states(blocks, model), "word-states")
     sums = counted.agg(F.sum("count"), F.count("*"), *(F.sum(f"state_{k}") for k in range(STATES))).first()
