@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillroll.operators.warehouse import fact_sales_daily_first
 from tillroll.plans.columns import counted_rows
 
 TICKETS = "source_file string, row_idx long, ticket_id long, uid string, currency string, sales double, quantity int, sale_date string"
@@ -16,3 +17,11 @@ def test_copies_are_counted_after_rows_are_dealt_out(spark):
     counted = counted_rows(spark.createDataFrame([row, row, ("b.csv", *row[1:])], TICKETS))
     assert sorted(tuple(r) for r in counted.collect() if r.copies) == [(*row, 2), ("b.csv", *row[1:], 1)]
     assert "Aggregate" not in plan_of(counted, "executedPlan").rpartition("Exchange")[2]
+
+
+def test_the_older_fact_deals_rows_out_before_its_pick(spark):
+    colour = "c" * 36
+    rows = [("b.csv", 0, 1, "p" * 36 + colour, "USD", 9.0, 1, "2024-01-02"), ("a.csv", 7, 2, "p" * 36 + colour, "USD", 2.5, 1, "2024-01-02")]
+    fact = fact_sales_daily_first(spark.createDataFrame(rows, TICKETS))
+    assert [(float(r.sales), r["product"]) for r in fact.collect()] == [(2.5, colour)]
+    assert "Aggregate" not in plan_of(fact, "executedPlan").rpartition("Exchange")[2]
