@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from tillroll.operators.ordering import first_rows
 from tillroll.operators.warehouse import fact_sales_daily_first
 from tillroll.plans.columns import counted_rows
 
@@ -25,3 +28,13 @@ def test_the_older_fact_deals_rows_out_before_its_pick(spark):
     fact = fact_sales_daily_first(spark.createDataFrame(rows, TICKETS))
     assert [(float(r.sales), r["product"]) for r in fact.collect()] == [(2.5, colour)]
     assert "Aggregate" not in plan_of(fact, "executedPlan").rpartition("Exchange")[2]
+
+
+def test_a_first_row_carries_each_column_once(spark):
+    rows = spark.createDataFrame([("b", 0, "x", 1.0), ("a", 5, "x", 2.0), ("c", 1, None, 3.0)], "source_file string, row_idx long, k string, v double")
+    first = first_rows(rows, ["k"])
+    assert first.columns == rows.columns and sorted(map(tuple, first.collect())) == [("a", 5, "x", 2.0), ("c", 1, None, 3.0)]
+    carried = plan_of(first, "optimizedPlan").split("min(struct(")[1].split("))")[0]
+    assert carried.count("source_file#") == 1 and "k#" not in carried
+    latest = first_rows(rows, ["v"], order=[F.col("row_idx")], latest=True)
+    assert latest.count() == 3
