@@ -77,3 +77,29 @@ def test_a_batch_that_died_before_publishing_is_finished(spark):
     batch(spark, [("b", 9, "w", "other", 1)]).write.mode("overwrite").partitionBy("part").parquet(t.path)
     t.merge(batch(spark, [("b", 0, "w", "w1", 1)]), 1)
     assert state(spark, t) == [("w", "w1"), ("x", "x1")]
+
+
+def test_batches_wait_until_they_are_as_many_as_the_stored_rows(spark):
+    t = table()
+    t.small = 0
+    # Made-up rows: four keys of one partition, then batches of one and two rows for it.
+    t.merge(batch(spark, [("b", n, key, f"{key}1", 1) for n, key in enumerate("wxyz")]), 0)
+    before = {path: path.stat().st_mtime_ns for path in Path(t.path).rglob("*.parquet")}
+    t.merge(batch(spark, [("a", 0, "x", "earlier", 1)]), 1)
+    t.merge(batch(spark, [("c", 0, "y", "later", 1), ("c", 1, "v", "v1", 1)]), 2)
+    expected = [("v", "v1"), ("w", "w1"), ("x", "earlier"), ("y", "y1"), ("z", "z1")]
+    assert state(spark, t) == expected
+    assert {path: path.stat().st_mtime_ns for path in Path(t.path).rglob("*.parquet")} == before
+    t.merge(batch(spark, [("c", 1, "v", "v1", 1), ("c", 2, "u", "u1", 2)]), 3)
+    assert state(spark, t) == [("u", "u1"), *expected]
+    assert spark.read.parquet(t.path).count() == 6
+
+
+def test_a_new_stream_keeps_what_waits_from_the_one_before(spark):
+    t = table()
+    t.small = 0
+    t.merge(batch(spark, [("b", n, key, f"{key}1", 1) for n, key in enumerate("wxyz")]), 0)
+    t.merge(batch(spark, [("c", 0, "v", "v1", 1)]), 1)
+    for n, key in enumerate("tu"):
+        t.merge(batch(spark, [("d", n, key, f"{key}1", 1)]), n)
+    assert state(spark, t) == [(key, f"{key}1") for key in "tuvwxyz"]

@@ -1,19 +1,18 @@
 """A table holding the first row per key, maintained from a file stream.
 
 Files may arrive in any order, so a later file can hold an earlier row (in
-load order) for a key already stored.  Each micro-batch therefore:
-
-1. reduces the batch to its first row per key (map-side combined);
-2. compares these rows with the stored ones of the partitions they fall in, to
-   find the partitions that change: a batch that brings nothing new stops here;
-3. merges the changed partitions and writes them to a staging folder;
-4. overwrites exactly those table partitions from there.
-
-A batch reads the partitions it touches, not what earlier batches brought.  If
-a run dies while partitions are being replaced, the stream replays the batch,
-which first publishes the staged partitions again: no earlier row is lost and
-none is written twice.  The stream's checkpoint records which files were
-processed, so a restart repeats no file.
+load order) for a key already stored.  Each micro-batch is therefore added to
+the rows that wait beside the table.  Once as many wait as the table holds, they
+are merged, so that a partition is not written anew for each batch:
+
+1. waiting and stored rows of the partitions they share are reduced to the first
+   row per key and written to a staging folder;
+2. exactly those table partitions that change are overwritten from there.
+
+Readers see the first row per key of both.  If a run dies while partitions are
+being replaced, the stream replays the batch, which first publishes the staged
+partitions again: no earlier row is lost and none is written twice.  The stream's
+checkpoint records which files were processed, so a restart repeats no file.
 """
 
 from __future__ import annotations
@@ -22,17 +21,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tillroll.operators.merge import path_exists
 from tillroll.operators.ordering import first_rows
-from tillroll.session import checkpoint_root
+
+# Tables of up to so many rows are merged with every batch, which takes little time.
+SMALL_TABLE = 1_000_000
+
+# A partition with more rows than this is merged by several tasks.
+TASK_ROWS = 1_000_000
 
 
 class FirstRowTable:
     """The first row per ``keys`` by ``order``, stored as Parquet partitioned
     by ``partition``, which the keys determine.  ``staging_path`` keeps the
-    partitions that the last batch changed."""
+    partitions that the last merge changed, ``waiting_path`` the batches that
+    are not merged yet."""
 
     def __init__(
         self,
@@ -42,6 +47,8 @@ class FirstRowTable:
         order: Sequence[str],
         partition: str,
         staging_path: str | None = None,
+        waiting_path: str | None = None,
+        small: int = SMALL_TABLE,
     ) -> None:
         self.path = path
         self.schema = schema
@@ -49,19 +56,49 @@ class FirstRowTable:
         self.order = list(order)
         self.partition = partition
         self.staging_path = staging_path or f"{path.rstrip('/')}_staged"
+        self.waiting_path = waiting_path or f"{path.rstrip('/')}_waiting"
+        self.small = small
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.path):
+        stored, waiting = self._stored(spark), self._waiting(spark)
+        shared = list(self._sizes(waiting))
+        if not shared:
+            return stored
+        both = F.col(self.partition).isin(shared)
+        return stored.where(~both | F.col(self.partition).isNull()).unionByName(self._merged(stored.where(both), waiting).drop("is_new"))
+
+    def _rows(self, spark: SparkSession, path: str) -> DataFrame:
+        if not path_exists(spark, path):
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path).select(*self.schema.fieldNames())
+        return spark.read.schema(self.schema).option("basePath", path).parquet(path).select(*self.schema.fieldNames())
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return self._rows(spark, self.path)
+
+    def _waiting(self, spark: SparkSession) -> DataFrame:
+        return self._rows(spark, self.waiting_path)
+
+    def _sizes(self, rows: DataFrame) -> dict:
+        """Rows per partition value; days or buckets are few."""
+        return {r[0]: r[1] for r in rows.groupBy(self.partition).count().collect()}
+
+    def _merged(self, stored: DataFrame, waiting: DataFrame) -> DataFrame:
+        """The first row per key of both, and whether it was waiting.
+
+        Rows are dealt out by partition, so that one shuffle serves the pick and the write."""
+        rows = stored.withColumn("is_new", F.lit(False)).unionByName(waiting.withColumn("is_new", F.lit(True)))
+        shares = 1 + max(self._sizes(rows).values(), default=0) // TASK_ROWS
+        dealt = rows.withColumn("share", F.pmod(F.xxhash64(*self.keys), F.lit(shares))).repartition(self.partition, "share")
+        return first_rows(dealt, [self.partition, "share", *self.keys], [*self.order, "is_new"], [*self.schema.fieldNames(), "is_new"])
 
     def _staged(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(StructType(self.schema.fields + [StructField("batch_id", LongType())])).parquet(self.staging_path)
+        fields = [StructField("batch_id", LongType()), StructField("is_new", BooleanType())]
+        return spark.read.schema(StructType(self.schema.fields + fields)).parquet(self.staging_path)
 
-    def _publish(self, spark: SparkSession) -> None:
-        """Replace the table's partitions by the staged ones."""
-        staged = self._staged(spark).drop("batch_id").hint("rebalance", F.col(self.partition))
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path)
+    def _replace(self, rows: DataFrame) -> None:
+        """Replace the table's partitions that the rows fall in."""
+        writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.option("compression", "zstd").partitionBy(self.partition).parquet(self.path)
 
     def _is_replay(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether the staged partitions are complete and come from this batch."""
@@ -70,23 +107,38 @@ class FirstRowTable:
         first = self._staged(spark).select("batch_id").first()
         return first is not None and first[0] == batch_id
 
+    def _keep_waiting(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch to the waiting rows; a replay replaces what it wrote before."""
+        writer = batch.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy("batch_id").parquet(self.waiting_path)
+
+    def _merge_waiting(self, spark: SparkSession, batch_id: int) -> None:
+        """Merge the waiting rows into the partitions that they change; none wait afterwards."""
+        waiting, stored = self._waiting(spark), self._stored(spark)
+        arrived, held = list(self._sizes(waiting)), set(self._sizes(stored))
+        there = F.col(self.partition).isin([value for value in arrived if value in held])
+        if not held.issuperset(arrived):
+            # Nothing is lost if this write stops half way: the rows still wait.
+            self._replace(self._merged(stored.limit(0), waiting.where(~there)))
+        if held.intersection(arrived):
+            merged = self._merged(stored.where(there), waiting.where(there)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            merged.write.mode("overwrite").option("compression", "zstd").parquet(self.staging_path)
+            changed = [r[0] for r in self._staged(spark).where("is_new").select(self.partition).distinct().collect()]
+            if changed:
+                self._replace(self._staged(spark).where(F.col(self.partition).isin(changed)))
+        nothing = spark.createDataFrame([], StructType(self.schema.fields + [StructField("batch_id", LongType())]))
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(self.waiting_path)
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if self._is_replay(spark, batch_id):
-            self._publish(spark)
-        checkpoint_root(spark)
-        incoming = first_rows(batch.select(*self.schema.fieldNames()), self.keys, self.order).checkpoint()
-        # Partition values of one batch (days or buckets) are few: a static
-        # filter lets the scans skip every other partition.
-        touched = [r[0] for r in incoming.select(self.partition).distinct().collect()]
-        stored = self.read(spark).where(F.col(self.partition).isin(touched))
-        places = stored.select(*self.keys, F.struct(*self.order).alias("_stored"))
-        better = F.col("_stored").isNull() | (F.struct(*self.order) < F.col("_stored"))
-        changed = [r[0] for r in incoming.join(places, self.keys, "left").where(better).select(self.partition).distinct().collect()]
-        if changed:
-            merged = first_rows(stored.unionByName(incoming).where(F.col(self.partition).isin(changed)), self.keys, self.order)
-            merged.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(self.staging_path)
-            self._publish(spark)
+            self._replace(self._staged(spark))
+        if batch_id == 0:
+            # Batches that wait from an earlier stream have the same numbers as those of this one.
+            self._merge_waiting(spark, batch_id)
+        self._keep_waiting(batch, batch_id)
+        if self._stored(spark).count() <= max(self.small, self._waiting(spark).count()):
+            self._merge_waiting(spark, batch_id)
 
 
 def run_file_stream(

@@ -1,9 +1,10 @@
 """Streams that keep the sales fact and the colour dimension up to date.
 
 Each table is stored with the load-order columns of the row it holds
-(``source_file``, ``row_idx``) and a partition column, so a micro-batch
-rewrites only the partitions it touches: the sale day for the fact, a hash
-bucket of the colour id for the colour dimension.
+(``source_file``, ``row_idx``) and a partition column, so a merge rewrites
+only the partitions it changes: the sale day for the fact, a hash bucket of the
+colour id for the colour dimension.  The fact's keys are long hashes of what a
+sales line says; they are worked out when the table is read.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.parsing import valid_date
+from tillroll.functions.parsing import colour_id, valid_date
 from tillroll.operators import warehouse as wh
 from tillroll.operators.ordering import LOAD_ORDER
 from tillroll.sources.catalog_files import CATALOG_ROW_DDL
@@ -23,6 +24,9 @@ TICKET_FILE_DDL = (
     "sales double, quantity int, sale_date string"
 )
 
+# What the fact's columns are worked out from.
+FACT_LINE_DDL = "ticket_id bigint, uid string, currency string, sales double, quantity int, sale_date string"
+
 COLOUR_BUCKETS = 64
 
 
@@ -31,9 +35,8 @@ def _with_lineage(ddl: str, partition: str) -> StructType:
 
 
 def sales_fact_table(path: str) -> FirstRowTable:
-    """The streamed fact's table, partitioned by sale day."""
-    schema = _with_lineage(wh.TABLE_DDL["sales_fact"], "sale_day date")
-    return FirstRowTable(path, schema, wh.TABLE_KEYS["sales_fact"], LOAD_ORDER, "sale_day")
+    """The streamed fact's table: the first line of each ticket, partitioned by sale day."""
+    return FirstRowTable(path, _with_lineage(FACT_LINE_DDL, "sale_day date"), ["ticket_id", "sale_date"], LOAD_ORDER, "sale_day")
 
 
 def colour_dim_table(path: str) -> FirstRowTable:
@@ -43,10 +46,10 @@ def colour_dim_table(path: str) -> FirstRowTable:
 
 
 def prepare_sales(lines: DataFrame) -> DataFrame:
-    """Landed sales lines as fact rows with lineage and the sale-day partition.
+    """Landed sales lines with the sale-day partition; of the uid, the fact needs the colourway id.
 
     Rows with an invalid sale_date are left out, as the batch fact does."""
-    return wh.fact_projection(lines.withColumn("sale_day", valid_date("sale_date")), "sale_day")
+    return lines.withColumns({"uid": colour_id("uid"), "sale_day": valid_date("sale_date")}).where(F.col("sale_day").isNotNull())
 
 
 def prepare_colours(rows: DataFrame) -> DataFrame:
@@ -89,7 +92,8 @@ def start_colour_dim_stream(
 
 def sales_fact_view(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained fact with the fact's own columns."""
-    return sales_fact_table(table_dir).read(spark).select(*wh.table_schema("sales_fact").fieldNames())
+    lines = sales_fact_table(table_dir).read(spark)
+    return wh.fact_projection(lines).select(*wh.table_schema("sales_fact").fieldNames())
 
 
 def colour_dim_view(spark: SparkSession, table_dir: str) -> DataFrame:
