@@ -38,3 +38,13 @@ def test_a_first_row_carries_each_column_once(spark):
     assert carried.count("source_file#") == 1 and "k#" not in carried
     latest = first_rows(rows, ["v"], order=[F.col("row_idx")], latest=True)
     assert latest.count() == 3
+
+
+def test_catalog_rows_are_dealt_out_before_the_first_ones_are_picked(spark, tiny):
+    from tillroll.operators import warehouse as wh
+    from tillroll.sources.landed import catalog_rows
+
+    for build in (wh.dim_product, wh.dim_color, wh.dim_category):
+        plan = build(catalog_rows(spark, tiny))._jdf.queryExecution().optimizedPlan().toString()
+        # The plan reads from the bottom up.
+        assert 0 <= plan.rindex("Aggregate") < plan.index("RepartitionByExpression"), build.__name__
