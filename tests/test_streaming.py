@@ -103,3 +103,14 @@ def test_a_new_stream_keeps_what_waits_from_the_one_before(spark):
     for n, key in enumerate("tu"):
         t.merge(batch(spark, [("d", n, key, f"{key}1", 1)]), n)
     assert state(spark, t) == [(key, f"{key}1") for key in "tuvwxyz"]
+
+
+def test_colour_batches_merge_with_their_own_columns(spark):
+    from tillroll.streaming.tables import colour_dim_table
+
+    t = colour_dim_table(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t")
+    # Made-up colourways; the dimension has a column is_new of its own.
+    for n, (file, new) in enumerate([("b", True), ("a", False), ("c", True)]):
+        row = {"source_file": file, "row_idx": 0, "id": "x", "is_new": new, "bucket": 1}
+        t.merge(spark.createDataFrame([tuple(row.get(c) for c in t.schema.fieldNames())], t.schema), n)
+    assert [(r.source_file, r.is_new) for r in t.read(spark).collect()] == [("a", False)]

@@ -65,7 +65,7 @@ class FirstRowTable:
         if not shared:
             return stored
         both = F.col(self.partition).isin(shared)
-        return stored.where(~both | F.col(self.partition).isNull()).unionByName(self._merged(stored.where(both), waiting).drop("is_new"))
+        return stored.where(~both | F.col(self.partition).isNull()).unionByName(self._merged(stored.where(both), waiting).drop("_new"))
 
     def _rows(self, spark: SparkSession, path: str) -> DataFrame:
         if not path_exists(spark, path):
@@ -86,13 +86,13 @@ class FirstRowTable:
         """The first row per key of both, and whether it was waiting.
 
         Rows are dealt out by partition, so that one shuffle serves the pick and the write."""
-        rows = stored.withColumn("is_new", F.lit(False)).unionByName(waiting.withColumn("is_new", F.lit(True)))
+        rows = stored.withColumn("_new", F.lit(False)).unionByName(waiting.withColumn("_new", F.lit(True)))
         shares = 1 + max(self._sizes(rows).values(), default=0) // TASK_ROWS
-        dealt = rows.withColumn("share", F.pmod(F.xxhash64(*self.keys), F.lit(shares))).repartition(self.partition, "share")
-        return first_rows(dealt, [self.partition, "share", *self.keys], [*self.order, "is_new"], [*self.schema.fieldNames(), "is_new"])
+        dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*self.keys), F.lit(shares))).repartition(self.partition, "_share")
+        return first_rows(dealt, [self.partition, "_share", *self.keys], [*self.order, "_new"], [*self.schema.fieldNames(), "_new"])
 
     def _staged(self, spark: SparkSession) -> DataFrame:
-        fields = [StructField("batch_id", LongType()), StructField("is_new", BooleanType())]
+        fields = [StructField("batch_id", LongType()), StructField("_new", BooleanType())]
         return spark.read.schema(StructType(self.schema.fields + fields)).parquet(self.staging_path)
 
     def _replace(self, rows: DataFrame) -> None:
@@ -123,7 +123,7 @@ class FirstRowTable:
         if held.intersection(arrived):
             merged = self._merged(stored.where(there), waiting.where(there)).withColumn("batch_id", F.lit(batch_id).cast("long"))
             merged.write.mode("overwrite").option("compression", "zstd").parquet(self.staging_path)
-            changed = [r[0] for r in self._staged(spark).where("is_new").select(self.partition).distinct().collect()]
+            changed = [r[0] for r in self._staged(spark).where("_new").select(self.partition).distinct().collect()]
             if changed:
                 self._replace(self._staged(spark).where(F.col(self.partition).isin(changed)))
         nothing = spark.createDataFrame([], StructType(self.schema.fields + [StructField("batch_id", LongType())]))
