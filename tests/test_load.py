@@ -186,3 +186,24 @@ def test_truncate_empties_the_fact_under_dynamic_overwrite(spark, tiny):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert {r.rows_after_truncate for r in report} == {0}
     assert all(r.rows_loaded for r in report)
+
+
+def test_a_partitioned_merge_works_out_its_rows_once(spark):
+    schema = wh.table_schema("date_dim")
+    path = fresh_dir()
+    days = spark.createDataFrame([(Decimal(n), 2023, 1, n) for n in range(1, 4)], schema)
+    assert merge_into(spark, days, path, ["id"], schema, "day", [1, 2, 3]) == 3
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(rows):
+        for row in rows:
+            seen.add(1)
+            yield row
+
+    # Made-up days: one is there already, one is new.
+    later = spark.createDataFrame(spark.sparkContext.parallelize([(Decimal(3), 2023, 1, 3), (Decimal(4), 2023, 1, 4)], 1).mapPartitions(noted), schema)
+    assert merge_into(spark, later, path, ["id"], schema, "day", [3, 4]) == 1
+    assert seen.value == 2
+    files = data_files(path)
+    assert merge_into(spark, later, path, ["id"], schema, "day", [3, 4]) == 0
+    assert data_files(path) == files
